@@ -106,3 +106,41 @@ def read_metrics(spark: SparkSession, path: str, schema: T.StructType | None = N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
+                status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """Read the newest complete version of a versioned table, or None."""
+    versions = _versions(spark, root)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{root}/v={versions[-1]:06d}")
+
+
+def write_new_version(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next version of a versioned table and return it read back.
+
+    Readers only see versions whose write committed (``_SUCCESS`` present), so a job
+    that dies mid-write leaves the previous version current; that makes replacing a
+    table that the new content was computed from safe.
+    """
+    versions = _versions(spark, root)
+    nxt = (versions[-1] + 1) if versions else 1
+    path = f"{root}/v={nxt:06d}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -15,8 +15,10 @@ def col_(c: str | Column) -> Column:
 
 
 def round_half_up(c: str | Column, digits: int) -> Column:
-    """Round half away from zero at ``digits`` decimals (Spark's ``round``)."""
-    return F.round(col_(c), digits)
+    """Round half away from zero at ``digits`` decimals: round(x * 10^d) / 10^d in
+    double arithmetic, the rule most SQL engines apply to doubles."""
+    scale = float(10 ** digits)
+    return F.round(col_(c) * scale, 0) / scale
 
 
 def safe_div(num: str | Column, den: str | Column) -> Column:

@@ -206,7 +206,8 @@ def overlap_features(decays: DataFrame) -> DataFrame:
 def _scope_tokens(occurrences: DataFrame) -> DataFrame:
     """Occurrence x (brand token, category token); ALL becomes the wildcard token."""
     def toks(c: str) -> Column:
-        return F.coalesce(F.transform(F.col(c), lambda x: F.lower(x)), F.array(F.lit(ALL_TOKEN)))
+        return F.coalesce(F.transform(F.col(c), lambda x: F.lower(F.trim(x))),
+                          F.array(F.lit(ALL_TOKEN)))
     return occurrences.select(
         "*", F.explode(toks("brands")).alias("b_tok")).select(
         "*", F.explode(toks("categories")).alias("c_tok"))

@@ -30,12 +30,12 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return latest_versions(raw).where(F.col("units_sold").isNotNull())
 
 
-def ingest_counts(raw: DataFrame) -> DataFrame:
+def ingest_counts(raw: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """One-row report of an ingest: rows read, re-delivered duplicates, superseded
     versions, quarantined keys and rows written.  One pass over the raw records plus
-    one over the resolved keys."""
+    one over the resolved keys (pass ``resolved`` when it is already materialised)."""
     per_record = raw.groupBy("record_id").agg(F.count(F.lit(1)).alias("copies"))
-    resolved = latest_versions(raw)
+    resolved = latest_versions(raw) if resolved is None else resolved
     keys = resolved.agg(F.count(F.lit(1))).scalar()
     quarantined = resolved.agg(F.count_if(F.col("units_sold").isNull())).scalar()
     return (per_record
@@ -47,9 +47,10 @@ def ingest_counts(raw: DataFrame) -> DataFrame:
                     quarantined.alias("quarantined"), (keys - quarantined).alias("written")))
 
 
-def quarantine(raw: DataFrame) -> DataFrame:
+def quarantine(raw: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """Keys whose latest version has null units, with the reason."""
-    return (latest_versions(raw).where(F.col("units_sold").isNull())
+    resolved = latest_versions(raw) if resolved is None else resolved
+    return (resolved.where(F.col("units_sold").isNull())
             .withColumn("reason", F.lit("latest version has null units_sold")))
 
 

@@ -72,13 +72,17 @@ def ingest_unit_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = load(spark, data_dir, "unit_sales")
     products = load(spark, data_dir, "products")
-    clean = S.with_catalog(S.clean_sales(raw), products)
+    job = "ingest_unit_sales"
+    # Resolve every natural key once; the clean table, quarantine and counts all
+    # read the resolved keys instead of the raw records again.
+    write_table(S.latest_versions(raw), output_path(spark, job, data_dir, "resolved"))
+    resolved = spark.read.parquet(output_path(spark, job, data_dir, "resolved"))
+    clean = S.with_catalog(resolved.where(F.col("units_sold").isNotNull()), products)
     clean = clean.select("record_id", "date", "store_id", "sku_id", "segment_id", "brand_id",
                          "category", "units_sold", "recorded_at")
-    job = "ingest_unit_sales"
-    write_table(clean, output_path(spark, job, data_dir, "clean_sales"), partition_by=None)
-    write_table(S.quarantine(raw), output_path(spark, job, data_dir, "quarantine"))
-    write_metrics(S.ingest_counts(raw), output_path(spark, job, data_dir, "counts"))
+    write_table(clean, output_path(spark, job, data_dir, "clean_sales"))
+    write_table(S.quarantine(raw, resolved), output_path(spark, job, data_dir, "quarantine"))
+    write_metrics(S.ingest_counts(raw, resolved), output_path(spark, job, data_dir, "counts"))
     return spark.read.parquet(output_path(spark, job, data_dir, "clean_sales"))
 
 

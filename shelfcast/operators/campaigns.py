@@ -120,7 +120,7 @@ def engagement_columns() -> list[Column]:
     log_f = round_half_up(F.log10(followers), 4)
     rate = F.when(followers > 0, round_half_up(
         (F.col("likes") + F.coalesce("comments", F.lit(0))) / followers, 6))
-    norm = round_half_up(F.least(rate * 10, F.lit(1.0)), 4)
+    norm = F.when(rate.isNotNull(), round_half_up(F.least(rate * 10, F.lit(1.0)), 4))
     return [log_f.alias("log_followers"), rate.alias("engagement_rate"),
             norm.alias("norm_engagement_rate"),
             round_half_up(log_f * norm, 4).alias("reach_x_er")]
@@ -185,7 +185,8 @@ def expected_decay(tier: Column, platform: Column, brand: Column) -> Column:
     rate = F.try_element_at(literal_map(TIER_DECAY), tier)
     factor = F.try_element_at(literal_map(PLATFORM_DECAY_FACTOR), platform)
     value = round_half_up(F.least(F.greatest(rate * factor, F.lit(0.1)), F.lit(0.8)), 4)
-    return F.when(brand == 1, value).otherwise(F.lit(0.0))
+    known = rate.isNotNull() & factor.isNotNull()
+    return F.when(brand == 1, F.when(known, value)).otherwise(F.lit(0.0))
 
 
 def simple_score_columns() -> list[Column]:
@@ -222,20 +223,20 @@ def lift_scorecard(features: DataFrame) -> DataFrame:
     traffic = round_half_up(F.least(F.greatest(
         1 + (0.6 * F.col("keyword_score") + 0.3 * F.col("hashtag_score")
              + 0.5 * F.col("embedding_similarity")) * past, F.lit(1.0)), F.lit(5.0)), 3)
-    peak = (past * (0.5 + 0.5 * F.col("norm_engagement_rate"))
+    peak = (past * (0.5 + 0.5 * F.coalesce(F.col("norm_engagement_rate"), F.lit(0.0)))
             * (0.6 + 0.4 * F.col("embedding_similarity"))
             * (1 + 0.25 * F.col("is_holiday_season"))
             * (0.85 + 0.3 * (traffic - 1) / 4)
             * (1 + 0.1 * F.col("is_video_post"))
             * (1 + 0.08 * F.coalesce(F.col("search_trend_score"), F.lit(0.0)) / 100)
             * (0.8 + 0.4 * F.col("audience_overlap_score"))
-            * (1 + 0.05 * F.least(F.col("prior_brand_posts"), F.lit(5))))
+            * (1 + 0.05 * F.least(F.coalesce(F.col("prior_brand_posts"), F.lit(0)), F.lit(5))))
     peak = F.least(F.greatest(F.when(F.col("is_gifted") == 1, peak * 0.9).otherwise(peak),
                               F.lit(0.15)), F.lit(5.0))
     peak = F.when(F.col("is_brand_post") == 1, peak).otherwise(F.lit(0.0))
     lam = F.col("expected_decay")
     curve = F.array(*[F.struct(F.lit(h).alias("hour"), round_half_up(
-        F.greatest(F.lit(0.0), peak * F.exp(-lam * h / 24.0)), 3).alias("lift"))
+        F.when(lam.isNotNull(), F.greatest(F.lit(0.0), peak * F.exp(-lam * h / 24.0))), 3).alias("lift"))
         for h in LIFT_HOURS])
     return features.select("post_id", traffic.alias("traffic_lift"),
                            round_half_up(peak, 4).alias("peak_lift"),

@@ -147,7 +147,7 @@ WITH dp AS (SELECT DISTINCT * FROM posts),
 e AS (SELECT post_id, round(log10(followers_count), 4) AS log_followers,
         CASE WHEN followers_count > 0 THEN round((likes + coalesce(comments, 0)) / followers_count, 6) END AS engagement_rate
       FROM dp),
-n AS (SELECT *, round(least(engagement_rate * 10, 1), 4) AS norm_engagement_rate FROM e)
+n AS (SELECT *, CASE WHEN engagement_rate IS NOT NULL THEN round(least(engagement_rate * 10, 1), 4) END AS norm_engagement_rate FROM e)
 SELECT *, round(log_followers * norm_engagement_rate, 4) AS reach_x_er FROM n"""
 
 
@@ -202,7 +202,7 @@ r AS (SELECT post_id, is_brand_post,
              WHEN 'mega' THEN 0.38 WHEN 'celebrity' THEN 0.45 END AS rate,
         CASE lower(trim(platform)) WHEN 'tiktok' THEN 1.3 WHEN 'instagram' THEN 1.0 WHEN 'youtube' THEN 0.7 END AS factor
       FROM dp)
-SELECT post_id, CASE WHEN is_brand_post = 1 THEN round(least(greatest(rate * factor, 0.1), 0.8), 4) ELSE 0.0 END AS expected_decay
+SELECT post_id, CASE WHEN is_brand_post = 1 AND rate * factor IS NULL THEN NULL WHEN is_brand_post = 1 THEN round(least(greatest(rate * factor, 0.1), 0.8), 4) ELSE 0.0 END AS expected_decay
 FROM r"""
 
 

@@ -169,3 +169,17 @@ def test_global_position_matches_sort(spark):
     got = [r.post_id for r in C.global_position(df, ["ts", "post_id"], F.to_date("ts"))
            .orderBy("position").collect()]
     assert got == [p for p, _ in sorted(rows, key=lambda x: (x[1], x[0]))]
+
+
+def test_unknown_tier_or_platform_has_no_decay_rate(spark):
+    rows = spark.createDataFrame([("nano", "tiktok", 1), ("other", "tiktok", 1), ("nano", "radio", 1),
+                                  ("other", "radio", 0)], "tier string, platform string, brand int")
+    got = rows.select(C.expected_decay(F.col("tier"), F.col("platform"), F.col("brand"))).collect()
+    assert [r[0] for r in got] == [0.286, None, None, 0.0]
+
+
+def test_engagement_without_followers_is_unknown(spark):
+    rows = spark.createDataFrame([(100, 4, 1), (100, 50, None), (0, 5, 1)],
+                                 "followers_count long, likes long, comments long")
+    got = rows.select(*C.engagement_columns()).collect()
+    assert [(r.engagement_rate, r.norm_engagement_rate) for r in got] == [(0.05, 0.5), (0.5, 1.0), (None, None)]

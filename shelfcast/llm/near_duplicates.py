@@ -2,9 +2,11 @@
 
 Every text becomes a sequence of word 5-grams labelled with their occurrence number.  A
 sketch samples several minimum k-mers and keeps them in text order, so texts meet in a
-bucket when they share k-mers *and* their order.  Each bucket member is compared with the
-bucket's first and last text only, never with every other member, and a banded alignment
-of the k-mer sequences decides.  Linked texts form classes (connected components).
+bucket when they share k-mers *and* their order.  Each bucket member is compared with two
+texts of the bucket, never with every other member: the one that meets most texts over all
+its buckets, as the original of many edited copies does, and the one with the least digest.
+A banded alignment of the k-mer sequences decides.  Linked texts form classes (connected
+components).
 """
 
 from __future__ import annotations
@@ -127,8 +129,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .distinct())
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(least).distinct())
@@ -153,10 +154,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sketched = written(wordy.select("key", "text").mapInPandas(
         _sketch_texts, "key binary, codes binary, buckets array<long>"), "sketches")
     buckets = written(sketched.select("key", F.explode("buckets").alias("bucket")).distinct(), "buckets")
-    shared = (buckets.groupBy("bucket").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-              .where("first != last"))
-    pairs = (buckets.join(shared, "bucket")
-             .select(F.col("key").alias("a"), F.explode(F.array("first", "last")).alias("b"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = written(buckets.join(shared, "bucket"), "shared-buckets")
+    met = buckets.groupBy("key").agg(F.sum("size").alias("met"))
+    hubs = (buckets.join(met, "key").groupBy("bucket")
+            .agg(F.max(F.struct("met", "key"))["key"].alias("central"), F.min("key").alias("first")))
+    pairs = (buckets.join(hubs, "bucket")
+             .select(F.col("key").alias("a"), F.explode(F.array("central", "first")).alias("b"))
              .where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .distinct())
     pairs = written(pairs, "pairs")

@@ -143,7 +143,7 @@ def top_risks(register: DataFrame, limits: dict[str, int] | None = None) -> Data
     for kind, k in limits.items():
         cap = F.when(F.col("risk_type") == kind, F.lit(k)).otherwise(cap)
     return (register.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= cap)
+            .where((F.col("rank") <= max(limits.values())) & (F.col("rank") <= cap))
             .select("risk_type", F.col("rank").cast("int"), "sku_id", "warehouse_id",
                     round_half_up("severity_raw", 4).alias("severity")))
 

@@ -18,6 +18,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.sources.tables import new_version, newest_version
+
 ROWS_PER_TRAINING_PARTITION = 500_000
 
 
@@ -94,24 +96,26 @@ def fit(train: DataFrame, features: list[str], label: str, c: Candidate,
 
 
 def save_bundle(spark: SparkSession, model: PipelineModel, path: str, features: list[str],
-                label: str, model_type: str) -> None:
-    """Save a model with its manifest (ordered features, label, type)."""
-    model.write().overwrite().save(f"{path}/model")
+                label: str, model_type: str, means: dict[str, float] | None = None) -> None:
+    """Save the next version of a model with its manifest: ordered features, label, type
+    and, where given, the features' training means.  Writing the manifest publishes it."""
+    version = new_version(path)
+    model.save(f"{version}/model")
     manifest = {"features": features, "label": label, "model_type": model_type}
+    if means:
+        manifest["means"] = means
     spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/manifest")
+        .write.text(f"{version}/manifest")
 
 
 def load_bundle(spark: SparkSession, path: str) -> tuple[PipelineModel, dict] | None:
-    """Load a saved model and manifest; None when absent or incomplete."""
-    try:
-        lines = spark.read.text(f"{path}/manifest").collect()
-        model = PipelineModel.load(f"{path}/model")
-    except Exception:
-        return None
-    if not lines:
+    """Load the newest published model and its manifest; None when there is none.  A
+    damaged model raises an error."""
+    version = newest_version(spark, path, "manifest/_SUCCESS")
+    if version is None:
         return None
-    return model, json.loads(lines[0][0])
+    manifest = json.loads(spark.read.text(f"{version}/manifest").first()[0])
+    return PipelineModel.load(f"{version}/model"), manifest
 
 
 def predict(model: PipelineModel, df: DataFrame, out: str = "prediction") -> DataFrame:

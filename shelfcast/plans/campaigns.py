@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from shelfcast.functions import norm_text
 from shelfcast.operators import campaigns as C
 from shelfcast.plans.common import load, output_path
-from shelfcast.sources.tables import write_metrics, write_table
+from shelfcast.sources.tables import write_metrics, write_new_version, write_table
 
 WS = C.WHITESPACE_RUN
 
@@ -67,8 +67,8 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = load(spark, data_dir, "posts")
     job = "ingest_posts"
-    write_table(C.conflicting_posts(raw), output_path(spark, job, data_dir, "quarantine"))
-    bad = spark.read.parquet(output_path(spark, job, data_dir, "quarantine")).select("post_id")
+    bad = write_new_version(spark, C.conflicting_posts(raw),
+                            output_path(spark, job, data_dir, "quarantine")).select("post_id")
     posts = C.normalized(C.distinct_posts(raw.join(bad, "post_id", "left_anti")))
     posts = C.with_catalog(posts, _products(spark, data_dir))
     out = posts.select("post_id", "influencer_tier", "platform", "tags",
@@ -76,7 +76,7 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.length("caption").alias("caption_length"), "category", "price_usd",
                        "keywords")
     path = output_path(spark, job, data_dir, "posts")
-    write_table(out, path)
+    path = write_table(out, path)
     return spark.read.parquet(path)
 
 
@@ -99,7 +99,7 @@ def split_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for name, df in outs.items():
         path = output_path(spark, job, data_dir, name)
-        write_table(df, path)
+        path = write_table(df, path)
         rows.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(path).alias("path"), "rows"))
     out = rows[0]
@@ -275,7 +275,7 @@ def standardize_post_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.coalesce(F.stddev_pop(c), F.lit(0.0)) == 0, F.lit(1.0))
         .otherwise(F.stddev_pop(c)).alias("std")).alias(c) for c in STANDARDIZE_COLUMNS])
     path = output_path(spark, "standardize_post_features", data_dir, "stats")
-    write_metrics(stats, path)
+    path = write_metrics(stats, path)
     saved = spark.read.schema(stats.schema).json(path)
     return posts.select("post_id", *[
         ((F.col(c) - saved.select(f"{c}.mean").scalar()) / saved.select(f"{c}.std").scalar())

@@ -28,14 +28,11 @@ def scored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.with_moving_average(panel(spark, data_dir))
 
 
-def write_by_key(df: DataFrame, path: str, key: str, order: list[str], buckets: int = 64) -> None:
-    """Write ``df`` laid out for per-key reads: a hash bucket of the key is the folder
-    partition, and rows are clustered by key and ``order`` inside the files, so a read
-    of one key prunes to one folder and few row groups."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    laid = (df.withColumn("key_bucket", bucket)
-            .repartition("key_bucket").sortWithinPartitions(key, *order))
-    write_table(laid, path, partition_by=["key_bucket"])
+def write_by_key(df: DataFrame, path: str, key: str, order: list[str]) -> str:
+    """Write ``df`` laid out for per-key reads and return its path: files hold ranges of the
+    key and ``order``, so a filter on the key skips the other files by their statistics,
+    and a key with very many rows spreads over several files."""
+    return write_table(df.repartitionByRange(key, *order).sortWithinPartitions(key, *order), path)
 
 
 def output_path(spark: SparkSession, job: str, data_dir: str, table: str) -> str:

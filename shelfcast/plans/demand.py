@@ -10,7 +10,7 @@ from shelfcast.functions import round_half_up
 from shelfcast.operators import evaluation as V
 from shelfcast.operators import sales as S
 from shelfcast.plans.common import clean_sales, load, output_path, panel, scored_panel, write_by_key
-from shelfcast.sources.tables import write_metrics, write_table
+from shelfcast.sources.tables import write_metrics, write_new_version, write_table
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) shared by the demand jobs.
@@ -75,15 +75,14 @@ def ingest_unit_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     job = "ingest_unit_sales"
     # Resolve every natural key once; the clean table, quarantine and counts all
     # read the resolved keys instead of the raw records again.
-    write_table(S.latest_versions(raw), output_path(spark, job, data_dir, "resolved"))
-    resolved = spark.read.parquet(output_path(spark, job, data_dir, "resolved"))
+    resolved = write_new_version(spark, S.latest_versions(raw), output_path(spark, job, data_dir, "resolved"))
     clean = S.with_catalog(resolved.where(F.col("units_sold").isNotNull()), products)
     clean = clean.select("record_id", "date", "store_id", "sku_id", "segment_id", "brand_id",
                          "category", "units_sold", "recorded_at")
-    write_table(clean, output_path(spark, job, data_dir, "clean_sales"))
+    clean = write_new_version(spark, clean, output_path(spark, job, data_dir, "clean_sales"))
     write_table(S.quarantine(raw, resolved), output_path(spark, job, data_dir, "quarantine"))
     write_metrics(S.ingest_counts(raw, resolved), output_path(spark, job, data_dir, "counts"))
-    return spark.read.parquet(output_path(spark, job, data_dir, "clean_sales"))
+    return clean
 
 
 DAILY_DEMAND_PANEL_SQL = "WITH " + PANEL_CTE + "\nSELECT sku_id, date, units_sold, filled FROM panel"
@@ -92,7 +91,7 @@ DAILY_DEMAND_PANEL_SQL = "WITH " + PANEL_CTE + "\nSELECT sku_id, date, units_sol
 def daily_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily units per SKU, written laid out for per-SKU reads."""
     path = output_path(spark, "daily_demand_panel", data_dir, "panel")
-    write_by_key(panel(spark, data_dir), path, "sku_id", ["date"])
+    path = write_by_key(panel(spark, data_dir), path, "sku_id", ["date"])
     return spark.read.parquet(path).select("sku_id", "date", "units_sold", "filled")
 
 
@@ -155,8 +154,8 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     samples = S.sequence_samples(panel(spark, data_dir))
     job = "sequence_windows"
-    write_table(samples, output_path(spark, job, data_dir, "samples"), partition_by=["split"])
-    written = spark.read.parquet(output_path(spark, job, data_dir, "samples"))
+    written = spark.read.parquet(
+        write_table(samples, output_path(spark, job, data_dir, "samples"), partition_by=["split"]))
     scale = (written.where(F.col("split") == "train")
              .agg(F.min("target").cast("double").alias("target_min"),
                   F.max("target").cast("double").alias("target_max")))
@@ -175,7 +174,7 @@ def sales_extract(spark: SparkSession, data_dir: str, store: str = "DC1") -> Dat
            .select("date", "sku_id", "units_sold", "brand_id", "category",
                    F.lit(store).alias("store_id")))
     path = output_path(spark, "sales_extract", data_dir, "extract")
-    write_table(out, path)
+    path = write_table(out, path)
     return spark.read.parquet(path)
 
 
@@ -283,8 +282,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall accuracy on the evaluation period, also written as a JSON document."""
     out = V.accuracy(_eval_rows(spark, data_dir))
     path = output_path(spark, "forecast_accuracy", data_dir, "metrics_overall")
-    write_metrics(out, path)
-    return out
+    return spark.read.schema(out.schema).json(write_metrics(out, path))
 
 
 ACCURACY_BY_GROUP_SQL = "WITH " + SCORED_CTE + """,

@@ -54,7 +54,7 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand and category codes in order of first appearance, stored for scoring."""
     codes = X.label_codes(panel(spark, data_dir), load(spark, data_dir, "products"))
     path = output_path(spark, "label_codes", data_dir, "codes")
-    write_table(codes, path)
+    path = write_table(codes, path)
     return spark.read.parquet(path)
 
 
@@ -67,7 +67,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full 51-feature daily demand training table, written for reuse."""
     path = output_path(spark, "demand_feature_table", data_dir, "features")
-    write_table(feature_table(spark, data_dir), path)
+    path = write_table(feature_table(spark, data_dir), path)
     return spark.read.parquet(path)
 
 

@@ -138,12 +138,11 @@ def baseline_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _campaign_model_frame(spark: SparkSession, data_dir: str, features: list[str],
-                          means_path: str) -> DataFrame:
+                          means: dict[str, float]) -> DataFrame:
     """Request rows carrying every campaign feature a lift model needs: creator
     values where the request has them, training means otherwise."""
     req = _requests(spark, data_dir).select("request_id", "campaign_active", "influencer",
                                             *campaign_input_columns())
-    means = {r["feature"]: r["mean"] for r in spark.read.parquet(means_path).collect()}
     log_f = F.log10(F.greatest(F.col("followers"), F.lit(1000.0)))
     norm = F.least(F.col("engagement") * 10, F.lit(1.0))
     known = {"log_followers": log_f, "engagement_rate": F.col("engagement"),
@@ -174,12 +173,11 @@ def component_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.withColumn("baseline", F.lit(NO_MODEL_BASELINE))
     out = out.withColumn("baseline_source", F.lit("model" if demand else "fallback"))
     lifts = model_plans.lift_bundles(spark, data_dir, train_if_absent=False)
-    root = model_plans.model_root(spark, data_dir)
     for label in C.LIFT_LABELS:
         if label in lifts:
             model, manifest = lifts[label]
             frame = _campaign_model_frame(spark, data_dir, manifest["features"],
-                                          f"{root}/lift/{label}/means")
+                                          manifest["means"])
             scored = M.predict(model, frame, label).select("request_id", label)
             out = out.join(scored, "request_id", "left")
         else:
@@ -219,7 +217,7 @@ def composite_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     out = out.withColumn("final_units", F.greatest(
         F.lit(0.0), F.col("baseline") + F.col("lift") + F.col("regional")))
     path = output_path(spark, "composite_forecast", data_dir, "forecasts")
-    write_table(out, path)
+    path = write_table(out, path)
     return spark.read.parquet(path)
 
 

@@ -11,7 +11,7 @@ from shelfcast.operators import sales as S
 from shelfcast.operators import signals as G
 from shelfcast.plans.common import clean_sales, load, output_path
 from shelfcast.plans.demand import PANEL_CTE, SCORED_CTE
-from shelfcast.sources.tables import latest_version, write_new_version, write_table
+from shelfcast.sources.tables import latest_version, write_new_version
 
 RUN_RATE_DAYS = 28
 # Recent slice that run rates need: 28 rows plus 6 earlier rows for the moving average.
@@ -133,8 +133,8 @@ def risk_register(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["sku_id", "warehouse_id", "risk_type", "severity", "weeks_cover", "expected",
             "available", "lead_time_days", "reasons"]
     path = output_path(spark, "risk_register", data_dir, "register")
-    write_table(reg.select(*cols, "severity_raw").coalesce(1), path)
-    return spark.read.parquet(path).select(*cols)
+    written = write_new_version(spark, reg.select(*cols, "severity_raw"), path)
+    return I.rank_risks(written).select(*cols)
 
 
 TOP_RISKS_SQL = "WITH " + REGISTER_CTE + """,

@@ -9,7 +9,7 @@ from shelfcast.operators import evaluation as V
 from shelfcast.plans import demand, features, inventory, models
 from shelfcast.plans.common import load, output_path
 from shelfcast.plans.events import HOLIDAY_KEYS, calendar
-from shelfcast.sources.tables import write_metrics, write_table
+from shelfcast.sources.tables import newest_version, write_metrics, write_table
 
 
 def _summary(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
@@ -24,7 +24,7 @@ def _summary(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, tables: dict[str, str], name: str) -> DataFrame:
-    write_table(df, path)
+    path = write_table(df, path)
     tables[name] = path
     return df.sparkSession.read.parquet(path)
 
@@ -36,14 +36,16 @@ def offline_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = "offline_demand_job"
     tables: dict[str, str] = {}
     demand.ingest_unit_sales(spark, data_dir)
-    tables["clean_sales"] = output_path(spark, "ingest_unit_sales", data_dir, "clean_sales")
+    tables["clean_sales"] = newest_version(
+        spark, output_path(spark, "ingest_unit_sales", data_dir, "clean_sales"))
     demand.daily_demand_panel(spark, data_dir)
     features.demand_feature_table(spark, data_dir)
     comparison = models.train_demand_models(spark, data_dir)
     _write(comparison, output_path(spark, job, data_dir, "model_comparison"), tables,
            "model_comparison")
     scored = models.score_demand_history(spark, data_dir)
-    tables["scored_demand"] = output_path(spark, "score_demand_history", data_dir, "scored_demand")
+    tables["scored_demand"] = newest_version(
+        spark, output_path(spark, "score_demand_history", data_dir, "scored_demand"))
     rows = V.evaluation_rows(scored).join(
         load(spark, data_dir, "products").select("sku_id", "brand_id", "category"), "sku_id", "left")
     reports = {

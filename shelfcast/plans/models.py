@@ -23,7 +23,7 @@ from shelfcast.plans import campaigns as campaign_plans
 from shelfcast.plans import features as feature_plans
 from shelfcast.plans.common import load, output_path, panel
 from shelfcast.session import checkpoint_root, job_dir
-from shelfcast.sources.tables import write_table
+from shelfcast.sources.tables import new_version, newest_version, write_table
 
 # Round and tree counts used by the registered jobs.  The full-size presets in
 # ``shelfcast.operators.models`` cost about 1.4 s per boosting round on one machine
@@ -60,9 +60,9 @@ def train_demand_models(spark: SparkSession, data_dir: str,
     cutoff = F.lit(V.EVAL_START).cast("date")
     train, test = rows.where(F.col("date") < cutoff), rows.where(F.col("date") >= cutoff)
     root = model_root(spark, data_dir)
-    reports = []
+    reports, fitted = [], {}
     for order, cand in enumerate(candidates):
-        model = M.fit(train, feats, "units_sold", cand)
+        model = fitted[cand.name] = M.fit(train, feats, "units_sold", cand)
         M.save_bundle(spark, model, f"{root}/demand/{cand.name}", feats, "units_sold",
                       f"{cand.kind}:{cand.name}")
         scored = M.predict(model, test).withColumn("y", F.col("units_sold").cast("double"))
@@ -72,12 +72,11 @@ def train_demand_models(spark: SparkSession, data_dir: str,
     for r in reports[1:]:
         table = table.unionByName(r)
     path = f"{root}/demand/comparison"
-    write_table(table.coalesce(1), path)
+    path = write_table(table.coalesce(1), path)
     saved = spark.read.parquet(path)
     best = saved.orderBy("wmape", "_order").select("candidate").first()["candidate"]
-    winner = M.load_bundle(spark, f"{root}/demand/{best}")
-    M.save_bundle(spark, winner[0], f"{root}/demand/winner", feats, "units_sold",
-                  winner[1]["model_type"])
+    kind = next(c.kind for c in candidates if c.name == best)
+    M.save_bundle(spark, fitted[best], f"{root}/demand/winner", feats, "units_sold", f"{kind}:{best}")
     rows.unpersist()
     return saved.select("candidate", "n", "wmape", "rmse", "mae", "r2",
                         (F.col("candidate") == best).alias("winner"))
@@ -115,7 +114,7 @@ def score_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_demand(feature_plans.feature_table(spark, data_dir),
                           panel(spark, data_dir), bundle)
     path = output_path(spark, "score_demand_history", data_dir, "scored_demand")
-    write_table(scored, path)
+    path = write_table(scored, path)
     return spark.read.parquet(path)
 
 
@@ -135,21 +134,19 @@ def _brand_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_lift_models(spark: SparkSession, data_dir: str, candidate=QUICK_LIFT,
                       labels=tuple(C.LIFT_LABELS)) -> DataFrame:
     """One regressor per lift label on brand posts, saved with its ordered features
-    and the training means used to fill inputs a request does not carry."""
+    and the training means used to fill inputs a request does not carry.  The models are
+    published together, by the report that is written last."""
     checkpoint_root(spark)
     rows = M.sized(_brand_posts(spark, data_dir)).cache()
     means = rows.agg(*[F.avg(c).alias(c) for c in C.CAMPAIGN_FEATURES]).first().asDict()
-    root = model_root(spark, data_dir)
+    root = new_version(f"{model_root(spark, data_dir)}/lift")
     reports = []
     for label in labels:
         train = rows.where(F.col(label).isNotNull())
         model = M.fit(train, C.CAMPAIGN_FEATURES, label, candidate)
-        path = f"{root}/lift/{label}"
-        M.save_bundle(spark, model, path, C.CAMPAIGN_FEATURES, label,
-                      f"{candidate.kind}:{candidate.name}")
-        spark.createDataFrame([(k, float(v or 0.0)) for k, v in means.items()],
-                              "feature string, mean double").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{path}/means")
+        M.save_bundle(spark, model, f"{root}/{label}", C.CAMPAIGN_FEATURES, label,
+                      f"{candidate.kind}:{candidate.name}",
+                      {k: float(v or 0.0) for k, v in means.items()})
         scored = M.predict(model, train)
         e = F.col("prediction") - F.col(label)
         reports.append(scored.agg(F.count(F.lit(1)).alias("n_train"),
@@ -160,19 +157,20 @@ def train_lift_models(spark: SparkSession, data_dir: str, candidate=QUICK_LIFT,
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
-    path = f"{root}/lift/training_report"
-    write_table(out.coalesce(1), path)
+    path = f"{root}/training_report"
+    out.coalesce(1).write.parquet(path)
     rows.unpersist()
     return spark.read.parquet(path)
 
 
 def lift_bundles(spark: SparkSession, data_dir: str, train_if_absent: bool = True) -> dict:
-    """Saved lift models by label; absent labels are skipped."""
-    root = model_root(spark, data_dir)
-    found = {l: M.load_bundle(spark, f"{root}/lift/{l}") for l in C.LIFT_LABELS}
-    if train_if_absent and all(v is None for v in found.values()):
+    """Lift models by label from the newest complete training run."""
+    root, done = f"{model_root(spark, data_dir)}/lift", "training_report/_SUCCESS"
+    run = newest_version(spark, root, done)
+    if run is None and train_if_absent:
         train_lift_models(spark, data_dir)
-        found = {l: M.load_bundle(spark, f"{root}/lift/{l}") for l in C.LIFT_LABELS}
+        run = newest_version(spark, root, done)
+    found = {l: M.load_bundle(spark, f"{run}/{l}") for l in C.LIFT_LABELS} if run else {}
     return {k: v for k, v in found.items() if v is not None}
 
 
@@ -245,7 +243,7 @@ def select_lift_model_cv(spark: SparkSession, data_dir: str, candidates=QUICK_LI
         table = table.unionByName(r)
     root = model_root(spark, data_dir)
     path = f"{root}/lift_cv/comparison"
-    write_table(table.coalesce(1), path)
+    path = write_table(table.coalesce(1), path)
     saved = spark.read.parquet(path)
     best = saved.orderBy("cv_rmse", "_order").first()["candidate"]
     chosen = next(c for c in candidates if c.name == best)
@@ -327,7 +325,7 @@ def regional_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _city_levels(spark: SparkSession, rows: DataFrame, path: str) -> list[str]:
     """Sorted city vocabulary (bounded by the number of cities), stored for scoring."""
-    write_table(rows.select("city").where(F.col("city").isNotNull()).distinct(), path)
+    path = write_table(rows.select("city").where(F.col("city").isNotNull()).distinct(), path)
     return sorted(r["city"] for r in spark.read.parquet(path).collect())
 
 
@@ -363,7 +361,7 @@ def train_regional_model(spark: SparkSession, data_dir: str, candidate=QUICK_REG
                      (1 - F.sum(e * e) / (F.count(F.lit(1)) * F.var_pop("extra_units_sold")))
                      .alias("r2"))
     path = f"{root}/regional/report"
-    write_table(out.select(n_train.alias("n_train"), "n_test", "rmse", "mae", "r2"), path)
+    path = write_table(out.select(n_train.alias("n_train"), "n_test", "rmse", "mae", "r2"), path)
     data.unpersist()
     return spark.read.parquet(path)
 

@@ -129,7 +129,7 @@ def minmax_regional(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _regional(spark, data_dir)
     stats = R.minmax_fit(rows.where(F.col("date") < F.lit(TRAIN_END).cast("date")), R.MEASURES)
     path = output_path(spark, "minmax_regional", data_dir, "scale")
-    write_metrics(stats, path)
+    path = write_metrics(stats, path)
     saved = spark.read.schema(stats.schema).json(path)
     return R.minmax_apply(rows, saved, R.MEASURES).select(
         "city", "category", "date", *[f"{c}_scaled" for c in R.MEASURES])
@@ -152,7 +152,7 @@ def one_hot_regional(spark: SparkSession, data_dir: str) -> DataFrame:
                                       F.col("category").alias("value")))
              .where(F.col("value").isNotNull()).distinct())
     path = output_path(spark, "one_hot_regional", data_dir, "vocabulary")
-    write_table(vocab, path)
+    path = write_table(vocab, path)
     levels: dict[str, list[str]] = {"city": [], "category": []}
     for r in spark.read.parquet(path).orderBy("column_name", "value").collect():
         levels[r["column_name"]].append(r["value"])

@@ -6,19 +6,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import inventory as I
-from shelfcast.plans.common import load, output_path
-from shelfcast.sources.tables import table_path
+from shelfcast.plans.common import load
+from shelfcast.sources.tables import table_path, write_new_version
 from shelfcast.streaming import posts as P
 from shelfcast.streaming import sales as SS
 from shelfcast.streaming import signals as G
-from shelfcast.streaming.common import stream_checkpoint
+from shelfcast.streaming.common import stream_folder
 
 
 def incremental_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert unit_sales, read as a stream, into the clean sales table by natural key."""
+    """Upsert unit_sales, read as a stream, into the clean sales table by natural key;
+    records without units go to a quarantine table beside it."""
     src = table_path(data_dir, "unit_sales")
-    root = output_path(spark, "incremental_sales_ingest", data_dir, "clean_sales_log")
-    clean = SS.ingest_stream(spark, src, root, stream_checkpoint(spark, "sales_ingest", src, root))
+    root = stream_folder(spark, "incremental_sales_ingest", src)
+    clean = SS.ingest_stream(spark, src, f"{root}/changes", f"{root}/checkpoint")
+    write_new_version(spark, SS.read_quarantine(spark, f"{root}/changes"), f"{root}/quarantine")
     return clean.select("date", "store_id", "sku_id", "segment_id", "record_id", "units_sold",
                         "recorded_at")
 
@@ -26,17 +28,16 @@ def incremental_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily unit totals maintained from the sales stream."""
     src = table_path(data_dir, "unit_sales")
-    root = output_path(spark, "streaming_daily_totals", data_dir, "state")
-    return SS.totals_stream(spark, src, root, stream_checkpoint(spark, "daily_totals", src, root))
+    root = stream_folder(spark, "streaming_daily_totals", src)
+    return SS.totals_stream(spark, src, root, f"{root}/checkpoint")
 
 
 def streaming_risk_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock risk register kept current as sales stream in."""
     src = table_path(data_dir, "unit_sales")
-    root = output_path(spark, "streaming_risk_register", data_dir, "state")
+    root = stream_folder(spark, "streaming_risk_register", src)
     positions = I.current_positions(load(spark, data_dir, "stock_positions"))
-    reg = SS.register_stream(spark, src, positions, root,
-                             stream_checkpoint(spark, "risk_register", src, root))
+    reg = SS.register_stream(spark, src, positions, root, f"{root}/checkpoint")
     return reg.select("sku_id", "warehouse_id", "risk_type", "severity", "weeks_cover",
                       "expected", "available")
 
@@ -44,16 +45,15 @@ def streaming_risk_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_signal_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-SKU daily spike tests on a sliding fourteen-day window of the signal stream."""
     src = table_path(data_dir, "demand_signals")
-    root = output_path(spark, "streaming_signal_spikes", data_dir, "state")
-    return G.spikes_stream(spark, src, root, stream_checkpoint(spark, "signal_spikes", src, root))
+    root = stream_folder(spark, "streaming_signal_spikes", src)
+    return G.spikes_stream(spark, src, root, f"{root}/checkpoint")
 
 
 def streaming_prior_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier brand posts per creator and product as posts stream in."""
     src = table_path(data_dir, "posts")
-    root = output_path(spark, "streaming_prior_collaborations", data_dir, "state")
-    return P.collaborations_stream(spark, src, root,
-                                   stream_checkpoint(spark, "prior_collaborations", src, root))
+    root = stream_folder(spark, "streaming_prior_collaborations", src)
+    return P.collaborations_stream(spark, src, root, f"{root}/checkpoint")
 
 
 # Reference SQL: the streamed tables equal these batch results.

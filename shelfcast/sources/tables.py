@@ -6,6 +6,9 @@ read instead of silently changing types downstream.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -85,20 +88,44 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
             .option("mode", "FAILFAST").csv(path))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a table; CSV output carries a header row."""
-    writer = df.write.mode(mode).format(fmt)
+def new_version(root: str) -> str:
+    """Path of a new version under ``root``; no two writers ever get the same one."""
+    return f"{root}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_version(spark: SparkSession, root: str, done: str = "_SUCCESS") -> str | None:
+    """Path of the newest complete version under ``root``: one that holds ``done``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(path)), reverse=True)
+    return next((f"{root}/{n}" for n in names
+                 if n.startswith("v=") and fs.exists(hadoop.Path(f"{root}/{n}/{done}"))), None)
+
+
+def write_table(df: DataFrame, root: str, fmt: str = "parquet",
+                partition_by: list[str] | None = None) -> str:
+    """Write the next version of a table and return its path; CSV carries a header row.
+
+    Earlier versions stay, so jobs that still read one are never disturbed, and a job that
+    dies while it writes leaves the previous version current.
+    """
+    path = new_version(root)
+    writer = df.write.format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    return path
 
 
-def write_metrics(df: DataFrame, path: str) -> None:
-    """Write a small metrics table as one JSON document (one object per row)."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+def write_metrics(df: DataFrame, root: str) -> str:
+    """Write the next version of a small metrics table as one JSON document (one object
+    per row) and return its path."""
+    return write_table(df.coalesce(1), root, "json")
 
 
 def read_metrics(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -108,39 +135,13 @@ def read_metrics(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.json(path)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """Read the newest complete version of a versioned table, or None."""
-    versions = _versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/v={versions[-1]:06d}")
+    """Read the newest complete version of a table, or None."""
+    path = newest_version(spark, root)
+    return None if path is None else spark.read.parquet(path)
 
 
 def write_new_version(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next version of a versioned table and return it read back.
-
-    Readers only see versions whose write committed (``_SUCCESS`` present), so a job
-    that dies mid-write leaves the previous version current; that makes replacing a
-    table that the new content was computed from safe.
-    """
-    versions = _versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 1
-    path = f"{root}/v={nxt:06d}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` as the next version of a table and return it read back, which makes
+    replacing a table that the new content was computed from safe."""
+    return spark.read.parquet(write_table(df, root))

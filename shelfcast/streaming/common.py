@@ -7,13 +7,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import checkpoint_root, source_tag
+from shelfcast.session import job_dir
 
 
-def stream_checkpoint(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Checkpoint folder of one streaming job over one set of inputs, under the
-    cluster's checkpoint folder."""
-    return f"{checkpoint_root(spark)}/streams/{job}/{source_tag(*inputs)}"
+def _listed(spark: SparkSession, path: str):
+    """Hadoop path and file system of ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def stream_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Folder that holds one streaming job's logs and its checkpoint.
+
+    They stay together and every later session finds them again, so a stopped job goes on
+    where it was.  A landing folder is one source whatever files arrive in it; a single
+    file that was replaced is a new source.
+    """
+    path, fs = _listed(spark, source)
+    status = fs.getFileStatus(path)
+    if status.isFile():
+        source = f"{source}#{status.getLen()}-{status.getModificationTime()}"
+    return job_dir(spark, job, source)
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -40,14 +54,21 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 
 def read_log(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """All committed batches of a change log, with their ``batch_id``; None if empty."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = _listed(spark, root)
     if not fs.exists(path) or len(fs.listStatus(path)) == 0:
         return None
     return spark.read.option("basePath", root).parquet(root)
 
 
+def read_newest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the newest committed batch of a log; that batch may hold none."""
+    path, fs = _listed(spark, root)
+    done = [s.getPath().getName() for s in fs.listStatus(path)
+            if fs.exists(_listed(spark, f"{s.getPath()}/_SUCCESS")[0])]
+    newest = max(done, key=lambda name: int(name.removeprefix("batch_id=")))
+    return spark.read.parquet(f"{root}/{newest}")
+
+
 def latest_batch_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of each key that come from the latest batch that wrote the key."""
     w = Window.partitionBy(*keys)
@@ -62,9 +83,7 @@ def stream_source(spark: SparkSession, path: str) -> str:
     that matches exactly that file, because the file source only accepts folders or
     glob patterns.
     """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _listed(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path

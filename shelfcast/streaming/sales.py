@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelfcast.operators import inventory as I
 from shelfcast.operators import sales as S
 from shelfcast.sources.tables import SCHEMAS
-from shelfcast.streaming.common import (latest_batch_rows, read_log, run_to_end, stream_source,
-                                        write_batch)
+from shelfcast.streaming.common import (latest_batch_rows, read_log, read_newest_batch, run_to_end,
+                                        stream_source, write_batch)
 
 RUN_RATE_DAYS = 28
 RECENT_DAYS = RUN_RATE_DAYS + 6
@@ -45,7 +45,10 @@ def read_clean_sales(spark: SparkSession, log_root: str, dates: DataFrame | None
 
 
 def read_quarantine(spark: SparkSession, log_root: str) -> DataFrame:
+    """Records whose latest version has no units."""
     log = read_log(spark, log_root)
+    if log is None:
+        return S.quarantine(spark.createDataFrame([], SCHEMAS["unit_sales"]))
     return S.quarantine(log.drop("batch_id", "month"))
 
 
@@ -115,6 +118,5 @@ def register_stream(spark: SparkSession, source: str, positions: DataFrame, root
 
 
 def read_register(spark: SparkSession, reg_root: str) -> DataFrame:
-    log = read_log(spark, reg_root)
-    last = log.agg(F.max("batch_id")).scalar()
-    return log.where(F.col("batch_id") == last).drop("batch_id")
+    """The register as of the newest batch; it is empty when nothing is at risk any more."""
+    return read_newest_batch(spark, reg_root)

@@ -2,11 +2,12 @@
 
 Every text becomes a sequence of word 5-grams labelled with their occurrence number.  A
 sketch samples several minimum k-mers and keeps them in text order, so texts meet in a
-bucket when they share k-mers *and* their order.  Each bucket member is compared with two
-texts of the bucket, never with every other member: the one that meets most texts over all
-its buckets, as the original of many edited copies does, and the one with the least digest.
-A banded alignment of the k-mer sequences decides.  Linked texts form classes (connected
-components).
+bucket when they share k-mers *and* their order.  Each bucket member is first compared with
+two texts of the bucket: the one that meets most texts over all its buckets, as the original
+of many edited copies does, and the one with the least digest.  A banded alignment of the
+k-mer sequences decides.  Linked texts form classes (connected components).  Buckets that
+then still hold several classes are compared in full, in blocks of bounded size, so every two
+texts that meet in a bucket end in one class or have been compared.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 20
 MINIMA = 3
+#: Size of the blocks that a bucket with several classes is compared in.
+BLOCK_BYTES = 256 << 10
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,6 +120,59 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf.loc[keep, ["a", "b"]]
 
 
+def _link_classes(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Links between the classes of a block's texts; texts of one class are not compared."""
+    texts = [kmers(np.frombuffer(c, np.uint16)) for c in pdf["codes"]]
+    roots = pdf["root"].tolist()
+    label = np.unique(np.array([r.hex() for r in roots]), return_inverse=True)[1]
+    sizes = np.array([len(t) for t in texts])
+    starts = np.r_[0, np.cumsum(sizes)[:-1]]
+    ids = np.unique(np.concatenate(texts), return_inverse=True)[1]
+    marked, links = np.zeros(ids.max() + 1, bool), []
+    for i, (start, size) in enumerate(zip(starts, sizes)):
+        if np.all(label == label[0]):
+            break
+        own = ids[start:start + size]
+        marked[own] = True
+        shared = np.add.reduceat(marked[ids], starts, dtype=np.int64)
+        marked[own] = False
+        # An alignment never holds more k-mers than the texts share.
+        for j in np.flatnonzero((shared >= SIMILARITY * (size + sizes - shared)) & (label != label[i])):
+            if label[j] != label[i] and aligned_similarity(texts[i], texts[j]) >= SIMILARITY:
+                label[label == label[j]] = label[i]
+                links.append((roots[i], roots[j]))
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def _with_open_buckets_compared(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Merge the classes in ``key, codes, root`` that have linked texts in a common bucket.
+
+    Large buckets are dealt into blocks by the texts' digests.  Each block is compared by
+    itself first, which joins large groups of copies; only buckets that hold several classes
+    even then have every two of their blocks compared.
+    """
+    for across in (False, True):
+        members = buckets.select("bucket", "key").join(classes, "key")
+        held = (members.groupBy("bucket").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"),
+            (F.sum(F.length("codes") + 64) / BLOCK_BYTES).cast("int").alias("more"))
+            .where("low != high" + (" and more > 0" if across else "")).select("bucket", "more"))
+        own = F.pmod(F.xxhash64("key"), F.col("more") + 1)
+        block = F.struct(own.alias("x"), own.alias("y"))
+        if across:
+            block = F.explode(F.transform(F.sequence(F.lit(0), "more"), lambda o: F.struct(
+                F.least(own, o).alias("x"), F.greatest(own, o).alias("y"))))
+        links = written(members.join(held, "bucket").select("bucket", "codes", "root", block.alias("block"))
+                        .groupBy("bucket", "block").applyInPandas(_link_classes, "a binary, b binary"),
+                        "class-links")
+        if links.isEmpty():
+            continue
+        merged = components(links).toDF("root", "merged")
+        classes = written(classes.join(merged, "root", "left").select(
+            "key", "codes", F.coalesce("merged", "root").alias("root")), "classes")
+    return classes
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node; the root is its component's least node.
 
@@ -169,7 +225,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                     .dropDuplicates(["key"]), "texts")
     links = (pairs.join(texts.toDF("a", "codes_a"), "a").join(texts.toDF("b", "codes_b"), "b")
              .select("a", "b", "codes_a", "codes_b").mapInPandas(_verify, "a binary, b binary"))
-    roots = components(links)
+    classes = written(texts.join(components(links).toDF("key", "root"), "key", "left")
+                      .select("key", "codes", F.coalesce("root", "key").alias("root")), "classes")
+    roots = _with_open_buckets_compared(buckets, classes).select(F.col("key").alias("node"), "root")
     ids = (wordy.groupBy("key").agg(F.min("doc_id").alias("least_id"))
            .join(roots, F.col("key") == F.col("node"), "left")
            .select("key", "least_id", F.coalesce("root", "key").alias("root")))

@@ -42,6 +42,28 @@ def test_near_duplicates_join_copies_and_leave_others(odd, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_BYTES, 8_000])
+def test_edited_copies_without_their_original_are_one_class(spark, monkeypatch, block):
+    """Made-up copies of one text, each with one or two other words."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block)
+    rng, words, texts = np.random.default_rng(8), prose(8, 100).split(), []
+    for i in range(500):
+        copy = list(words)
+        for place in rng.choice(100, 1 + i % 2, replace=False):
+            copy[place] = f"edit{i}x{place}"
+        texts.append(" ".join(copy))
+    parts = [near_duplicates.kmers(near_duplicates.word_codes(t, {})) for t in texts]
+    want = list(range(len(texts)))
+    for i, a in enumerate(parts):
+        for j in range(i):
+            if want[i] != want[j] and near_duplicates.aligned_similarity(a, parts[j]) >= near_duplicates.SIMILARITY:
+                low, high = sorted((want[i], want[j]))
+                want = [low if w == high else w for w in want]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_alignment_counts_moved_text_as_different():
     words = np.arange(200, dtype=np.uint16)
     a, moved = near_duplicates.kmers(words), near_duplicates.kmers(np.roll(words, 100))

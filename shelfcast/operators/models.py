@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -30,16 +30,8 @@ class Candidate:
     kind: str  # "forest" or "boost"
     params: dict = field(default_factory=dict)
 
-    def scaled(self, rounds: int | None = None, trees: int | None = None) -> "Candidate":
-        p = dict(self.params)
-        if rounds is not None and "maxIter" in p:
-            p["maxIter"] = rounds
-        if trees is not None and "numTrees" in p:
-            p["numTrees"] = trees
-        return replace(self, params=p)
 
-
-# Demand candidates at full size.
+# Demand candidates.
 DEMAND_CANDIDATES = (
     Candidate("forest", "forest", {"numTrees": 200, "maxDepth": 12, "minInstancesPerNode": 5,
                                    "featureSubsetStrategy": "0.6"}),

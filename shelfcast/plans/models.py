@@ -25,15 +25,6 @@ from shelfcast.plans.common import load, output_path, panel
 from shelfcast.session import checkpoint_root, job_dir
 from shelfcast.sources.tables import new_version, newest_version, write_table
 
-# Round and tree counts used by the registered jobs.  The full-size presets in
-# ``shelfcast.operators.models`` cost about 1.4 s per boosting round on one machine
-# whatever the data size, so the jobs default to these smaller counts; pass the
-# full presets to train at full size.
-QUICK_DEMAND = tuple(c.scaled(rounds=20, trees=40) for c in M.DEMAND_CANDIDATES)
-QUICK_LIFT = M.LIFT_MODEL.scaled(rounds=15)
-QUICK_LIFT_CV = tuple(c.scaled(rounds=15) for c in M.LIFT_CV_CANDIDATES)
-QUICK_REGIONAL = M.REGIONAL_MODEL.scaled(rounds=20)
-
 
 def model_root(spark: SparkSession, data_dir: str) -> str:
     return job_dir(spark, "models", data_dir)
@@ -47,7 +38,7 @@ def _demand_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_demand_models(spark: SparkSession, data_dir: str,
-                        candidates=QUICK_DEMAND) -> DataFrame:
+                        candidates=M.DEMAND_CANDIDATES) -> DataFrame:
     """Fit the forest and two boosted candidates on feature rows before the cutoff,
     compare them on later rows and keep the lowest-WMAPE one.
 
@@ -131,7 +122,7 @@ def _brand_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.sanitize(table, C.CAMPAIGN_FEATURES)
 
 
-def train_lift_models(spark: SparkSession, data_dir: str, candidate=QUICK_LIFT,
+def train_lift_models(spark: SparkSession, data_dir: str, candidate=M.LIFT_MODEL,
                       labels=tuple(C.LIFT_LABELS)) -> DataFrame:
     """One regressor per lift label on brand posts, saved with its ordered features
     and the training means used to fill inputs a request does not carry.  The models are
@@ -210,7 +201,7 @@ def scored_post_sample(spark: SparkSession, data_dir: str, k: int = 2000) -> Dat
             .select("post_id", "post_timestamp", "peak_lift_pct", "predicted_peak_lift"))
 
 
-def select_lift_model_cv(spark: SparkSession, data_dir: str, candidates=QUICK_LIFT_CV,
+def select_lift_model_cv(spark: SparkSession, data_dir: str, candidates=M.LIFT_CV_CANDIDATES,
                          k: int = 3) -> DataFrame:
     """Pick the peak-lift model by expanding time-ordered cross-validation on brand
     posts (no fold trains on later rows), then refit the winner on all brand posts
@@ -335,7 +326,7 @@ def with_city_indicators(rows: DataFrame, levels: list[str]) -> tuple[DataFrame,
                               for c in levels[1:]]), cols
 
 
-def train_regional_model(spark: SparkSession, data_dir: str, candidate=QUICK_REGIONAL) -> DataFrame:
+def train_regional_model(spark: SparkSession, data_dir: str, candidate=M.REGIONAL_MODEL) -> DataFrame:
     """Fit the weighted surge regressor on the first 80% of rows by date and report
     test accuracy with predictions clipped to [0, 50]; saves the model with its
     feature list and writes feature importances."""

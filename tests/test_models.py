@@ -2,6 +2,7 @@
 and time-ordered folds never train on later rows."""
 
 import datetime as dt
+import inspect
 import os
 import random
 import tempfile
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import campaigns as C
 from shelfcast.operators import models as M
+from shelfcast.plans import models as jobs
 
 
 def test_boosted_model_beats_mean_and_reloads(spark):
@@ -48,3 +50,15 @@ def test_folds_never_train_on_later_rows(spark):
     for f, parts in by_fold.items():
         assert max(parts["train"]) < min(parts["validate"])
         assert len(parts["train"]) == 10 * f and len(parts["validate"]) == 10
+
+
+def test_training_jobs_fit_all_trees_and_rounds():
+    def sizes(job, name):
+        chosen = inspect.signature(job).parameters[name].default
+        return [c.params.get("numTrees") or c.params["maxIter"]
+                for c in (chosen if isinstance(chosen, tuple) else [chosen])]
+
+    assert sizes(jobs.train_demand_models, "candidates") == [200, 500, 500]
+    assert sizes(jobs.train_lift_models, "candidate") == [120]
+    assert sizes(jobs.select_lift_model_cv, "candidates") == [300, 300]
+    assert sizes(jobs.train_regional_model, "candidate") == [700]

@@ -197,16 +197,10 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_key, class_id`` for every row of ``docs``.
-
-    ``class_id`` is the least ``doc_id`` of all documents whose texts are equal or linked;
-    ``text_key`` is the digest of the text.  Null texts and texts without a word are never
-    duplicates: their class is their own ``doc_id``.  Repeated rows fall in one class;
-    an empty table gives an empty result; further columns are ignored.
-    """
-    rows = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("key"))
-    wordy = rows.where(F.col("text").rlike(r"[^\p{Z}\s\p{Cc}]"))
+def _text_classes(docs: DataFrame) -> DataFrame:
+    """``key, least_id, root`` for every different text with a word; linked texts share a root."""
+    wordy = docs.where(F.col("text").rlike(r"[^\p{Z}\s\p{Cc}]")).select(
+        "doc_id", "text", F.unhex(F.md5("text")).alias("key"))
     sketched = written(wordy.select("key", "text").mapInPandas(
         _sketch_texts, "key binary, codes binary, buckets array<long>"), "sketches")
     buckets = written(sketched.select("key", F.explode("buckets").alias("bucket")).distinct(), "buckets")
@@ -231,10 +225,22 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     ids = (wordy.groupBy("key").agg(F.min("doc_id").alias("least_id"))
            .join(roots, F.col("key") == F.col("node"), "left")
            .select("key", "least_id", F.coalesce("root", "key").alias("root")))
-    ids = written(ids, "class-keys")
+    return written(ids, "class-keys")
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, class_id`` for every row of ``docs``.
+
+    ``class_id`` is the least ``doc_id`` of all documents whose texts are equal or linked;
+    ``text_key`` is the digest of the text.  Null texts and texts without a word are never
+    duplicates: their class is their own ``doc_id``.  Repeated rows fall in one class;
+    an empty table gives an empty result; further columns are ignored.
+    """
+    rows = docs.select("doc_id", F.unhex(F.md5("text")).alias("key"))
+    ids = _text_classes(docs)
     classes = (ids.join(ids.groupBy("root").agg(F.min("least_id").alias("class_id")), "root")
                .select("key", "class_id"))
-    return (rows.select("doc_id", "key").join(classes, "key", "left")
+    return (rows.join(classes, "key", "left")
             .select("doc_id", F.lower(F.hex("key")).alias("text_key"),
                     F.coalesce("class_id", "doc_id").alias("class_id")))
 
@@ -242,11 +248,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of every class: the one with the least ``doc_id``.
 
-    Rows without words all stay.  Columns are unchanged.
+    Unrelated texts all stay, also under one ``doc_id`` or none, as do rows without words.
+    Columns are unchanged.
     """
-    classes = near_duplicate_classes(docs)
-    keep = (classes.where("text_key is not null").groupBy("class_id")
-            .agg(F.min(F.struct("doc_id", "text_key")).alias("k")).select("k.*"))
+    keep = (_text_classes(docs).groupBy("root").agg(F.min(F.struct("least_id", "key")).alias("k"))
+            .select("k.least_id", F.lower(F.hex("k.key"))))
     keyed = docs.withColumn("_key", F.md5("text"))
     wordy = F.coalesce(F.col("text").rlike(r"[^\p{Z}\s\p{Cc}]"), F.lit(False))
     kept = (keyed.where(wordy).join(

@@ -42,6 +42,13 @@ def test_near_duplicates_join_copies_and_leave_others(odd, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_unrelated_texts_under_one_id_all_stay(spark):
+    rows = [(1, prose(1)), (1, prose(2)), (None, prose(3)), (None, prose(4)), (2, prose(2))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.without_near_duplicates(docs).collect()
+    assert sorted(r.text for r in kept) == sorted(prose(i) for i in (1, 2, 3, 4))
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK_BYTES, 8_000])
 def test_edited_copies_without_their_original_are_one_class(spark, monkeypatch, block):
     """Made-up copies of one text, each with one or two other words."""

@@ -3,6 +3,7 @@
 Numbers, names and units become typed placeholders, so a question with other values keeps
 its template.  Windows of template words are looked up by hash; along an alignment every
 placeholder value of the benchmark item must always map to the same value in the document.
+A capitalised word that opens a sentence may be a name or not, so texts are looked up both ways.
 """
 
 from __future__ import annotations
@@ -27,14 +28,23 @@ UNITS = frozenset("""
     mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr hours minutes seconds days weeks
     months years percent dollars euros pounds cents usd eur gbp meters metres miles feet inches
     grams kilograms liters litres""".split())
+#: Sentence openers that are never names.
+OPENERS = frozenset("""
+    what who whom whose when where why how which the this that these those an it its he she they we you his
+    her their our your my if in on at by for from to of with after before during while since until as
+    and but or so then there here each every all some many most both one two three is are was were do
+    does did can could should would has have had given suppose find calculate let not no""".split())
 _EDGE = re.compile(r"^\W+|\W+$")
 _NUMBER, _UNIT, _NAME = 1, 2, 3
 _STEP = np.uint64(0x100000001B3)
 
 
 def template(text: str, cache: dict[str, tuple[int, int, str]]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Code, placeholder type (0: literal) and plain value of every word."""
-    codes, kinds, values, opening = [], [], [], True
+    """Code, placeholder type (0: literal) and plain value of every word.
+
+    Codes and types have two rows: sentence openers as literal words, and as names.
+    """
+    codes, kinds, values, named, opening = [], [], [], [], True
     for raw in text.replace("\n", "\n ").split(" "):
         entry = cache.get(raw)
         if entry is None:
@@ -47,31 +57,40 @@ def template(text: str, cache: dict[str, tuple[int, int, str]]) -> tuple[np.ndar
         if value or kind:
             if kind == _NAME and opening:
                 kind = 0
+                if value not in OPENERS:
+                    named.append(len(codes))
             codes.append(kind or code)
             kinds.append(kind)
             values.append(value)
         if raw:
             opening = raw[-1] in ".!?:|\n"
-    return np.array(codes, np.uint64), np.array(kinds, np.int8), values
+    both = np.array([codes, codes], np.uint64), np.array([kinds, kinds], np.int8)
+    for row in both:
+        row[1, named] = _NAME
+    return *both, values
 
 
 def windows(codes: np.ndarray, kinds: np.ndarray, size: int) -> np.ndarray:
     """Hash of every window; windows with fewer literals than placeholders hash to 0."""
-    n = len(codes) - size + 1
+    n = codes.shape[-1] - size + 1
     if n <= 0:
-        return np.zeros(0, np.uint64)
-    h = np.full(n, size, np.uint64)
+        return np.zeros((*codes.shape[:-1], 0), np.uint64)
+    h = np.full((*codes.shape[:-1], n), size, np.uint64)
     for i in range(size):
-        h = (h ^ (codes[i:i + n] * np.uint64(0x9E3779B97F4A7C15))) * _STEP
+        h = (h ^ (codes[..., i:i + n] * np.uint64(0x9E3779B97F4A7C15))) * _STEP
         h ^= h >> np.uint64(29)
-    slots = np.convolve(kinds > 0, np.ones(size, int), "valid")
+    before = np.cumsum(kinds > 0, axis=-1)
+    slots = before[..., size - 1:] - before[..., :n] + (kinds[..., :n] > 0)
     return np.where(slots * 2 > size, np.uint64(0), h)
 
 
 def _matcher(items: list[tuple[int, str]]):
     """Function from a text to the contaminating items: ``(item_id, words matched)``."""
     cache: dict = {}
-    parsed = [(item_id, *template(text, cache)) for item_id, text in items]
+    parsed = []
+    for item_id, text in items:
+        codes, kinds, values = template(text, cache)
+        parsed += [(item_id, codes[v], kinds[v], values) for v in range(1 + (codes[0] != codes[1]).any())]
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
     for at, (_, codes, kinds, _) in enumerate(parsed):
         if len(codes) >= 5:
@@ -87,11 +106,14 @@ def _matcher(items: list[tuple[int, str]]):
         codes, kinds, values = template(text, cache)
         lines: dict[tuple[int, int], set[int]] = defaultdict(set)
         for size in lengths:
-            hashes = windows(codes, kinds, size)
-            near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            for at in np.flatnonzero(known[near] == hashes).tolist():
-                for item, place in index[int(hashes[at])]:
-                    lines[item, at - place].update(range(place, place + size))
+            plain, named = windows(codes, kinds, size)
+            for hashes, places in ((plain, np.arange(len(plain))), (named, np.flatnonzero(named != plain))):
+                hashes = hashes[places]
+                near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                hits = known[near] == hashes
+                for at, h in zip(places[hits].tolist(), hashes[hits].tolist()):
+                    for item, place in index[h]:
+                        lines[item, at - place].update(range(place, place + size))
         found: dict[int, int] = {}
         for (item, shift), places in lines.items():
             item_id, item_codes, item_kinds, item_values = parsed[item]

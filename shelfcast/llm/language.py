@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.common import fold
 from shelfcast.sources.tables import read_table
 
-#: Labelled rows per language that the classifiers are fitted on at most.
+#: Different labelled texts per language that the classifiers are fitted on at most.
 SAMPLE_PER_LANGUAGE = 1_000
 DIMENSIONS = 4096
 BITS = 15
@@ -74,7 +74,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         for pdf in batches:
             yield pd.DataFrame({"lang": pdf["lang"], "profile": [ngram_profile(t) for t in pdf["text"]]})
 
-    rows = [usable.where(F.col("lang") == g).orderBy(F.xxhash64("text")).limit(SAMPLE_PER_LANGUAGE)
+    rows = [usable.where(F.col("lang") == g).distinct().orderBy(F.xxhash64("text")).limit(SAMPLE_PER_LANGUAGE)
             .mapInPandas(profiles, "lang string, profile array<float>").toPandas() for g in languages]
     code, weights, trust = codewords(max(len(languages), 1)), None, None
     if languages:

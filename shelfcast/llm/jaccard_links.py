@@ -6,8 +6,12 @@ that differ is never more than the symmetric difference.  That difference is bou
 similarity sought and the sizes; with one block more than the bound, linked documents agree in
 a block and meet in its bucket.
 
-The bound depends on size, so sketches are made per size band.  Bands overlap as far as the sizes
-of linked documents can differ.  Documents that meet are compared exactly.
+The bound depends on size, so this is done per size band.  Bands overlap as far as the sizes of
+linked documents can differ.
+
+Documents that meet are first compared by a second, longer sketch of single bits: every shingle
+flips one.  Its Hamming distance is close to the symmetric difference and never above it, so
+only pairs within the bound have their shingles compared.
 """
 
 from __future__ import annotations
@@ -95,6 +99,25 @@ def parity_buckets(tokens: np.ndarray) -> np.ndarray:
     return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
 
 
+def bit_sketch(tokens: np.ndarray) -> np.ndarray:
+    """Parity of the shingles that fall on each of two to four bits per shingle, in words of 64
+    bits; the size of the set comes first.  Halves of a sketch XOR to the sketch of half the bits."""
+    bits = 64 << max(0, (2 * len(tokens) - 1).bit_length() - 6)
+    flips = np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.concatenate([np.array([len(tokens)], np.uint64), np.packbits(flips.astype(np.uint8)).view(np.uint64)])
+
+
+def may_link(sketches: list[bytes]) -> Iterator[np.ndarray]:
+    """For every sketch, which of them are near enough to be linked with it."""
+    parsed = [np.frombuffer(s, np.uint64) for s in sketches]
+    sizes, width = np.array([int(p[0]) for p in parsed]), min(len(p) for p in parsed) - 1
+    folded = np.array([np.bitwise_xor.reduce(p[1:].reshape(-1, width), axis=0) for p in parsed])
+    for i, own in enumerate(folded):
+        apart = np.bitwise_count(folded ^ own).sum(axis=1, dtype=np.int64)
+        # Of a union u, at most (100 - PERCENT)% differ; u is the sizes' sum less what is shared.
+        yield apart * (100 + PERCENT) <= (sizes + sizes[i]) * (100 - PERCENT)
+
+
 def linked(a: np.ndarray, b: np.ndarray) -> bool:
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return shared > 0 and 100 * shared >= PERCENT * (len(a) + len(b) - shared)
@@ -109,6 +132,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 cache.clear()
             sets = [shingles(word_codes(t, cache)) for t in part["text"]]
             yield pd.DataFrame({"text_key": part["text_key"], "n_shingles": [len(s) for s in sets],
+                                "sketch": [bit_sketch(s).tobytes() for s in sets],
                                 "buckets": [parity_buckets(s) for s in sets]})
 
 
@@ -120,6 +144,19 @@ def _codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"key": pdf["key"], "codes": [word_codes(t, cache).tobytes() for t in pdf["text"]]})
 
 
+def _near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        keep = [bool(next(may_link([x, y]))[1]) for x, y in zip(pdf["sketch_a"], pdf["sketch_b"])]
+        yield pdf.loc[keep, ["a", "b"]]
+
+
+def _screen_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows of a block that may be linked with a row of another class."""
+    roots = pdf["root"].to_numpy()
+    keep = [bool(np.any(near & (roots != root))) for near, root in zip(may_link(pdf["sketch"]), roots)]
+    return pdf.loc[keep, ["bucket", "x", "y", "key", "root"]]
+
+
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         keep = [linked(shingles(np.frombuffer(x, np.uint32)), shingles(np.frombuffer(y, np.uint32)))
@@ -172,26 +209,29 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("text_key"))
     known = keyed.where("text is not null").select("text_key", "text")
-    texts = written(known.mapInPandas(_sketch, "text_key binary, n_shingles long, buckets array<long>")
+    texts = written(known.mapInPandas(_sketch, "text_key binary, n_shingles long, sketch binary, buckets array<long>")
                     .where("n_shingles > 0").dropDuplicates(["text_key"])
                     .withColumn("key", F.monotonically_increasing_id()), "shingle-sketches")
     bucket = Window.partitionBy("bucket")
     buckets = written(texts.select(F.explode("buckets").alias("bucket"), "key")
                       .withColumn("low", F.min("key").over(bucket)).withColumn("high", F.max("key").over(bucket))
                       .where("low != high").select("bucket", "key"), "shared-buckets")
-    meeting = texts.select("text_key", "key", "n_shingles").join(buckets.select("key").distinct(), "key")
-    codes = written(known.join(meeting.select("text_key", "key"), "text_key").dropDuplicates(["key"])
+    meeting = texts.select("text_key", "key").join(buckets.select("key").distinct(), "key")
+    codes = written(known.join(meeting, "text_key").dropDuplicates(["key"])
                     .select("key", "text").mapInPandas(_codes, "key long, codes binary"), "word-codes")
+    sketches = texts.select("key", "sketch")
     classes = written(codes.select("key", F.length("codes").alias("size"), F.col("key").alias("root")), "classes")
     for turn in range(PASSES):
-        pairs = written(_best_partners(buckets, classes, turn), "pairs")
+        pairs = written(_best_partners(buckets, classes, turn).join(sketches.toDF("a", "sketch_a"), "a")
+                        .join(sketches.toDF("b", "sketch_b"), "b").mapInPandas(_near, "a long, b long"), "pairs")
         links = (pairs.join(codes.toDF("a", "codes_a"), "a").join(codes.toDF("b", "codes_b"), "b")
                  .mapInPandas(_verify, "a long, b long"))
         roots = classes.select("key", "root")
         links = written(links.join(roots.toDF("a", "x"), "a").join(roots.toDF("b", "y"), "b")
                         .select(F.col("x").alias("a"), F.col("y").alias("b")), "class-links")
         classes = with_links(classes, links)
-    classes = with_open_buckets_compared(buckets, codes, classes, _link_block)
+    compared = codes.join(sketches, "key")
+    classes = with_open_buckets_compared(buckets, compared, classes, _link_block, _screen_block)
     found = texts.select("text_key", "key", "n_shingles").join(classes.select("key", "root"), "key", "left").select(
         "text_key", "n_shingles", F.coalesce("root", "key").alias("root"))
     ids = keyed.select("doc_id", "text_key").join(found, "text_key", "left")

@@ -48,12 +48,14 @@ def with_links(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def with_open_buckets_compared(buckets: DataFrame, texts: DataFrame, classes: DataFrame,
-                               link: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+                               link: Callable[[pd.DataFrame], pd.DataFrame],
+                               screen: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
     """Merge the classes in ``key, size, root`` that have linked texts in a common bucket.
 
     ``buckets`` holds ``bucket, key``, ``texts`` holds ``key, codes``, and ``link`` returns the
     linked roots ``a, b`` of a block of ``codes, root``.  Only the texts in buckets that hold
-    several classes are sent there.  Large buckets are dealt into blocks by the texts' keys.
+    several classes are sent there.  If ``texts`` also holds short ``sketch`` columns, these are
+    sent first, and ``screen`` returns the rows of a block that may have links to other classes.  Large buckets are dealt into blocks by the texts' keys.
     Each block is compared by itself first, which joins large groups of copies; only buckets
     that hold several classes even then have every two of their blocks compared.
     """
@@ -65,15 +67,19 @@ def with_open_buckets_compared(buckets: DataFrame, texts: DataFrame, classes: Da
             (F.sum(F.col("size") + 64) / BLOCK_BYTES).cast("int").alias("more"))
             .where("low != high" + (" and more > 0" if across else "")).select("bucket", "more"))
         own = F.pmod(F.xxhash64("key"), F.col("more") + 1)
-        block = F.struct(own.alias("x"), own.alias("y"))
+        block = F.struct(own.cast("int").alias("x"), own.cast("int").alias("y"))
         if across:
             block = F.explode(F.transform(F.sequence(F.lit(0), "more"), lambda o: F.struct(
-                F.least(own, o).alias("x"), F.greatest(own, o).alias("y"))))
-        open_members = written(members.join(held, "bucket").select("bucket", "key", "root", block.alias("block")),
-                               "open-buckets")
-        if open_members.isEmpty():
+                F.least(own, o).cast("int").alias("x"), F.greatest(own, o).cast("int").alias("y"))))
+        rows = (members.join(held, "bucket").select("bucket", "key", "root", block.alias("block"))
+                .select("bucket", "block.x", "block.y", "key", "root"))
+        if screen:
+            rows = rows.join(texts.select("key", "sketch"), "key").groupBy("bucket", "x", "y").applyInPandas(
+                screen, rows.schema)
+        rows = written(rows, "open-buckets")
+        if rows.isEmpty():
             continue
-        links = written(open_members.join(texts.select("key", "codes"), "key")
-                        .groupBy("bucket", "block").applyInPandas(link, f"a {node}, b {node}"), "class-links")
+        links = written(rows.join(texts.select("key", "codes"), "key")
+                        .groupBy("bucket", "x", "y").applyInPandas(link, f"a {node}, b {node}"), "class-links")
         classes = with_links(classes, links)
     return classes

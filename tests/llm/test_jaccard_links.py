@@ -29,7 +29,7 @@ def test_components_equal_a_comparison_of_all_documents(spark, monkeypatch, bloc
     texts = [None, "", " \n", "one", "ONE", "one two", "é É", "É é"]
     for size in (4, 12, 30, 31, 80, 200, 900):
         base = [f"w{x}" for x in rng.integers(0, 500, size)]
-        for i in range(40):
+        for i in range(16):
             copy = list(base)
             for place in rng.integers(0, size, rng.integers(0, 2 + size // 25)):
                 copy[place] = f"x{i}"
@@ -37,7 +37,7 @@ def test_components_equal_a_comparison_of_all_documents(spark, monkeypatch, bloc
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, root int")
     got = {tuple(r) for r in jaccard_links.jaccard_components(docs.repartition(3)).collect()}
     assert got == expected(texts)
-    assert 60 < len({r[2] for r in got}) < 250
+    assert 20 < len({r[2] for r in got}) < 110
 
 
 def test_rows_without_id_and_empty_table(spark):

@@ -1,26 +1,30 @@
-"""Model training, scoring and evaluation with MLlib.
+"""Model training, scoring and evaluation.
 
-Every model is a ``PipelineModel`` (feature assembly + regressor) saved with a
-manifest of its ordered features, label and type, so scoring binds features by
-name.  Training inputs are sanitised (missing and non-finite values read as 0),
-cached once and sized to the data before fitting.
+Every model is a table of tree nodes saved with a manifest of its ordered features,
+label and type, so scoring binds features by name.  Training inputs are sanitised
+(missing and non-finite values read as 0) and cached once.  Models that share an input
+are fitted side by side.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
+from typing import Any
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.trees import NODES, Growth, TreeModel, bin_edges, fit_trees
 from shelfcast.sources.tables import new_version, newest_version
 
 ROWS_PER_TRAINING_PARTITION = 500_000
+FOREST_PART = 25
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,13 @@ class Candidate:
     kind: str  # "forest" or "boost"
     params: dict = field(default_factory=dict)
 
+    def growth(self, seed: int = 42) -> Growth:
+        forest, p = self.kind == "forest", self.params
+        return Growth(trees=p["numTrees" if forest else "maxIter"], depth=p["maxDepth"],
+                      rate=p.get("stepSize", 0.1), row_share=p.get("subsamplingRate", 1.0),
+                      feature_share=float(p.get("featureSubsetStrategy", 1.0)),
+                      rows_per_leaf=p.get("minInstancesPerNode", 1), forest=forest, seed=seed)
+
 
 # Demand candidates.
 DEMAND_CANDIDATES = (
@@ -52,7 +63,8 @@ LIFT_CV_CANDIDATES = (
 )
 # Weighted regional surge model.
 REGIONAL_MODEL = Candidate("boost_d10", "boost", {"maxIter": 700, "stepSize": 0.025,
-                                                  "maxDepth": 10, "subsamplingRate": 0.8})
+                                                  "maxDepth": 10, "minInstancesPerNode": 10,
+                                                  "subsamplingRate": 0.8})
 
 
 def sanitize(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -65,34 +77,36 @@ def sanitize(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*keep, *[clean(c) for c in cols])
 
 
-def sized(df: DataFrame) -> DataFrame:
-    """Partition a training input by its size: one partition per 500k rows."""
-    n = df.count()
-    return df.repartition(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
-
-
-def estimator(c: Candidate, label: str, weight: str | None = None, seed: int = 42):
-    common = {"featuresCol": "features", "labelCol": label, "predictionCol": "prediction",
-              "seed": seed}
-    if weight:
-        common["weightCol"] = weight
-    if c.kind == "forest":
-        return RandomForestRegressor(**common, **c.params)
-    return GBTRegressor(**common, checkpointInterval=10, **c.params)
+def side_by_side(job: Callable[[Any], Any], inputs: Iterable[Any]) -> list[Any]:
+    """Results of one Spark job per input; the jobs run at the same time."""
+    inputs = list(inputs)
+    with ThreadPoolExecutor(max(1, min(8, len(inputs)))) as pool:
+        return list(pool.map(job, inputs))
 
 
 def fit(train: DataFrame, features: list[str], label: str, c: Candidate,
-        weight: str | None = None) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[assembler, estimator(c, label, weight)]).fit(train)
-
-
-def save_bundle(spark: SparkSession, model: PipelineModel, path: str, features: list[str],
+        weight: str | None = None) -> TreeModel:
+    """Fit a model on sanitised rows; one worker holds up to 500,000 of them.  The trees of a
+    forest do not need each other, so its parts grow side by side."""
+    partitions = max(1, math.ceil(train.count() / ROWS_PER_TRAINING_PARTITION))
+    growth, edges = c.growth(), bin_edges(train, features)
+    parts = [growth]
+    if growth.forest:
+        parts = [replace(growth, part=range(i, min(i + FOREST_PART, growth.trees)))
+                 for i in range(0, growth.trees, FOREST_PART)]
+    nodes = side_by_side(lambda g: fit_trees(train, features, label, g, weight, partitions, edges).toPandas(), parts)
+    return TreeModel(pd.concat(nodes, ignore_index=True), features)
+
+
+def save_bundle(spark: SparkSession, model: TreeModel, path: str, features: list[str],
                 label: str, model_type: str, means: dict[str, float] | None = None) -> None:
     """Save the next version of a model with its manifest: ordered features, label, type
     and, where given, the features' training means.  Writing the manifest publishes it."""
     version = new_version(path)
-    model.save(f"{version}/model")
+    base = pd.DataFrame([{"tree": -1, "node": 0, "feature": -1, "split": 0.0, "left": -1, "value": model.base,
+                          "cover": 0.0, "gain": 0.0}])
+    nodes = pd.concat([base, model.nodes], ignore_index=True)
+    spark.createDataFrame(nodes, NODES).coalesce(1).write.parquet(f"{version}/model")
     manifest = {"features": features, "label": label, "model_type": model_type}
     if means:
         manifest["means"] = means
@@ -100,20 +114,30 @@ def save_bundle(spark: SparkSession, model: PipelineModel, path: str, features:
         .write.text(f"{version}/manifest")
 
 
-def load_bundle(spark: SparkSession, path: str) -> tuple[PipelineModel, dict] | None:
+def load_bundle(spark: SparkSession, path: str) -> tuple[TreeModel, dict] | None:
     """Load the newest published model and its manifest; None when there is none.  A
     damaged model raises an error."""
     version = newest_version(spark, path, "manifest/_SUCCESS")
     if version is None:
         return None
     manifest = json.loads(spark.read.text(f"{version}/manifest").first()[0])
-    return PipelineModel.load(f"{version}/model"), manifest
+    return TreeModel(spark.read.parquet(f"{version}/model").toPandas(), manifest["features"]), manifest
+
+
+def predict(model: TreeModel, df: DataFrame, out: str = "prediction") -> DataFrame:
+    """Add the model's prediction for every row; features are bound by name."""
+    @F.pandas_udf("double")
+    def score(*columns: pd.Series) -> pd.Series:
+        return pd.Series(model.predict(np.column_stack([c.to_numpy(float) for c in columns])))
+    return df.withColumn(out, score(*[F.col(c).cast("double") for c in model.features]))
 
 
-def predict(model: PipelineModel, df: DataFrame, out: str = "prediction") -> DataFrame:
-    scored = model.transform(df)
-    return scored.drop("features").withColumnRenamed("prediction", out) \
-        if out != "prediction" else scored.drop("features")
+def attributions(model: TreeModel, df: DataFrame, out: str = "attributions") -> DataFrame:
+    """Add the exact Shapley value of every feature, in the model's order, for every row."""
+    @F.pandas_udf("array<double>")
+    def explain(*columns: pd.Series) -> pd.Series:
+        return pd.Series(list(model.attributions(np.column_stack([c.to_numpy(float) for c in columns]))))
+    return df.withColumn(out, explain(*[F.col(c).cast("double") for c in model.features]))
 
 
 def error_aggs(y: str, p: str, digits: int | None = 4) -> list[Column]:
@@ -130,10 +154,9 @@ def error_aggs(y: str, p: str, digits: int | None = 4) -> list[Column]:
         (round_half_up(v, digits) if digits is not None else v).alias(k) for k, v in vals.items()]
 
 
-def importances(spark: SparkSession, model: PipelineModel, features: list[str]) -> DataFrame:
+def importances(spark: SparkSession, model: TreeModel, features: list[str]) -> DataFrame:
     """Features ranked by importance with percent share (ties by name)."""
-    imp = model.stages[-1].featureImportances.toArray().tolist()
-    rows = [(f, float(v)) for f, v in zip(features, imp)]
+    rows = [(f, model.importances()[f]) for f in features]
     df = spark.createDataFrame(rows, "feature string, importance double")
     from pyspark.sql import Window
     w = Window.orderBy(F.col("importance").desc(), "feature")

@@ -7,8 +7,6 @@ absent, so every job can run on its own.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,27 +45,33 @@ def train_demand_models(spark: SparkSession, data_dir: str,
     """
     checkpoint_root(spark)
     feats = demand_feature_names()
-    rows = M.sized(_demand_inputs(spark, data_dir)).cache()
+    rows = _demand_inputs(spark, data_dir).cache()
     cutoff = F.lit(V.EVAL_START).cast("date")
     train, test = rows.where(F.col("date") < cutoff), rows.where(F.col("date") >= cutoff)
     root = model_root(spark, data_dir)
-    reports, fitted = [], {}
-    for order, cand in enumerate(candidates):
-        model = fitted[cand.name] = M.fit(train, feats, "units_sold", cand)
+    rows.count()  # so that the fits, which run side by side, find the rows cached
+
+    def fitted(cand: M.Candidate) -> M.TreeModel:
+        model = M.fit(train, feats, "units_sold", cand)
         M.save_bundle(spark, model, f"{root}/demand/{cand.name}", feats, "units_sold",
                       f"{cand.kind}:{cand.name}")
-        scored = M.predict(model, test).withColumn("y", F.col("units_sold").cast("double"))
-        reports.append(scored.agg(*M.error_aggs("y", "prediction")).select(
-            F.lit(cand.name).alias("candidate"), F.lit(order).alias("_order"), "*"))
-    table = reports[0]
-    for r in reports[1:]:
-        table = table.unionByName(r)
+        return model
+
+    found = dict(zip([c.name for c in candidates], M.side_by_side(fitted, candidates)))
+    scored = test.withColumn("y", F.col("units_sold").cast("double"))
+    for name, model in found.items():
+        scored = M.predict(model, scored, name)
+    table = None
+    for order, name in enumerate(found):
+        report = scored.agg(*M.error_aggs("y", name)).select(
+            F.lit(name).alias("candidate"), F.lit(order).alias("_order"), "*")
+        table = report if table is None else table.unionByName(report)
     path = f"{root}/demand/comparison"
     path = write_table(table.coalesce(1), path)
     saved = spark.read.parquet(path)
     best = saved.orderBy("wmape", "_order").select("candidate").first()["candidate"]
     kind = next(c.kind for c in candidates if c.name == best)
-    M.save_bundle(spark, fitted[best], f"{root}/demand/winner", feats, "units_sold", f"{kind}:{best}")
+    M.save_bundle(spark, found[best], f"{root}/demand/winner", feats, "units_sold", f"{kind}:{best}")
     rows.unpersist()
     return saved.select("candidate", "n", "wmape", "rmse", "mae", "r2",
                         (F.col("candidate") == best).alias("winner"))
@@ -128,23 +132,24 @@ def train_lift_models(spark: SparkSession, data_dir: str, candidate=M.LIFT_MODEL
     and the training means used to fill inputs a request does not carry.  The models are
     published together, by the report that is written last."""
     checkpoint_root(spark)
-    rows = M.sized(_brand_posts(spark, data_dir)).cache()
+    rows = _brand_posts(spark, data_dir).cache()
     means = rows.agg(*[F.avg(c).alias(c) for c in C.CAMPAIGN_FEATURES]).first().asDict()
     root = new_version(f"{model_root(spark, data_dir)}/lift")
-    reports = []
-    for label in labels:
+
+    def fitted(label: str) -> DataFrame:
         train = rows.where(F.col(label).isNotNull())
         model = M.fit(train, C.CAMPAIGN_FEATURES, label, candidate)
         M.save_bundle(spark, model, f"{root}/{label}", C.CAMPAIGN_FEATURES, label,
                       f"{candidate.kind}:{candidate.name}",
                       {k: float(v or 0.0) for k, v in means.items()})
-        scored = M.predict(model, train)
         e = F.col("prediction") - F.col(label)
-        reports.append(scored.agg(F.count(F.lit(1)).alias("n_train"),
-                                  F.sqrt(F.avg(e * e)).alias("rmse"),
-                                  F.avg(F.abs(e)).alias("mae")).select(
+        return M.predict(model, train).agg(F.count(F.lit(1)).alias("n_train"),
+                                           F.sqrt(F.avg(e * e)).alias("rmse"),
+                                           F.avg(F.abs(e)).alias("mae")).select(
             F.lit(label).alias("label"), "n_train", "rmse", "mae",
-            F.lit(f"{candidate.kind}:{candidate.name}").alias("model_type")))
+            F.lit(f"{candidate.kind}:{candidate.name}").alias("model_type"))
+
+    reports = M.side_by_side(fitted, labels)
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -211,20 +216,22 @@ def select_lift_model_cv(spark: SparkSession, data_dir: str, candidates=M.LIFT_C
     rows = _brand_posts(spark, data_dir).where(F.col(label).isNotNull())
     pos = C.global_position(rows, ["post_timestamp", "post_id"], F.to_date("post_timestamp"))
     n = rows.agg(F.count(F.lit(1))).scalar()
-    folds = M.sized(C.expanding_folds(pos, n, k)).cache()
+    folds = C.expanding_folds(pos, n, k).cache()
+    folds.count()
+
+    def validated(task: tuple[M.Candidate, int]) -> DataFrame:
+        part = folds.where(F.col("fold") == task[1])
+        model = M.fit(part.where(F.col("role") == "train"), C.CAMPAIGN_FEATURES, label, task[0])
+        e = F.col("prediction") - F.col(label)
+        return M.predict(model, part.where(F.col("role") == "validate")).agg(
+            F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
+            (1 - F.sum(e * e) / (F.count(F.lit(1)) * F.var_pop(label))).alias("r2"))
+
+    per_fold = M.side_by_side(validated, [(c, fold) for c in candidates for fold in range(1, k + 1)])
     results = []
     for order, cand in enumerate(candidates):
-        per_fold = []
-        for fold in range(1, k + 1):
-            part = folds.where(F.col("fold") == fold)
-            model = M.fit(part.where(F.col("role") == "train"), C.CAMPAIGN_FEATURES, label, cand)
-            scored = M.predict(model, part.where(F.col("role") == "validate"))
-            e = F.col("prediction") - F.col(label)
-            per_fold.append(scored.agg(
-                F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
-                (1 - F.sum(e * e) / (F.count(F.lit(1)) * F.var_pop(label))).alias("r2")))
-        u = per_fold[0]
-        for p in per_fold[1:]:
+        u = per_fold[order * k]
+        for p in per_fold[order * k + 1:(order + 1) * k]:
             u = u.unionByName(p)
         results.append(u.agg(F.avg("rmse").alias("cv_rmse"), F.avg("mae").alias("cv_mae"),
                              F.avg("r2").alias("cv_r2")).select(
@@ -246,46 +253,16 @@ def select_lift_model_cv(spark: SparkSession, data_dir: str, candidates=M.LIFT_C
                         (F.col("candidate") == best).alias("chosen"))
 
 
-def lift_attributions(spark: SparkSession, data_dir: str, permutations: int = 3,
-                      seed: int = 7, k: int = 15) -> DataFrame:
-    """Mean absolute Shapley attribution per campaign feature for the peak-lift model.
-
-    Permutation sampling against a mean-value background: every brand post is
-    expanded into ``permutations`` x (features + 1) records whose first j features
-    (in permutation order) take the post's values and the rest the training means;
-    one batch scoring pass and a lag over j give each feature's marginal
-    contribution.  Work is linear in posts x permutations x features.
-    """
+def lift_attributions(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The campaign features with the highest mean absolute Shapley value for the peak-lift
+    model, over all brand posts.  The values are exact: a post's add up to its prediction less
+    the model's mean."""
     model, manifest = lift_bundles(spark, data_dir)["peak_lift_pct"]
-    feats = manifest["features"]
-    rows = _brand_posts(spark, data_dir).select("post_id", *feats)
-    means = rows.agg(*[F.avg(c).alias(c) for c in feats])
-    rng = random.Random(seed)
-    orders = []
-    for _ in range(permutations):
-        perm = list(range(len(feats)))
-        rng.shuffle(perm)
-        orders.append(perm)
-    # rank_of[p][j]: position of feature j in permutation p.
-    rank_of = [[perm.index(j) for j in range(len(feats))] for perm in orders]
-    ranks = F.array(*[F.array(*[F.lit(x) for x in r]) for r in rank_of])
-    perms = F.array(*[F.array(*[F.lit(x) for x in o]) for o in orders])
-    expanded = rows.select("post_id", *feats,
-                           F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("p")) \
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(len(feats)))).alias("j"))
-    mixed = expanded.select("post_id", "p", "j", *[
-        F.when(F.element_at(F.element_at(ranks, F.col("p") + 1), i + 1) < F.col("j"), F.col(c))
-        .otherwise(means.select(c).scalar()).alias(c) for i, c in enumerate(feats)])
-    scored = M.predict(model, mixed, "f")
-    w = Window.partitionBy("post_id", "p").orderBy("j")
-    contrib = scored.select("post_id", "p", "j", (F.col("f") - F.lag("f").over(w)).alias("d")) \
-        .where(F.col("j") > 0)
-    named = contrib.select("post_id", "p", F.element_at(
-        F.element_at(perms, F.col("p") + 1), F.col("j")).alias("fi"), "d")
-    per_post = named.groupBy("post_id", "fi").agg(F.avg("d").alias("phi"))
-    names = F.array(*[F.lit(c) for c in feats])
-    agg = per_post.groupBy("fi").agg(F.avg(F.abs("phi")).alias("mean_abs_shap"))
-    top = agg.select(F.element_at(names, F.col("fi") + 1).alias("feature"), "mean_abs_shap") \
+    names = manifest["features"]
+    values = M.attributions(model, _brand_posts(spark, data_dir)).agg(F.array(*[
+        F.struct(F.avg(F.abs(F.col("attributions")[i])).alias("mean_abs_shap"), F.lit(f).alias("feature"))
+        for i, f in enumerate(names)]).alias("all"))
+    top = values.select(F.explode("all").alias("x")).select("x.feature", "x.mean_abs_shap") \
         .orderBy(F.col("mean_abs_shap").desc(), "feature").limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.col("mean_abs_shap").desc(), "feature"))
                       .cast("int").alias("rank"), "feature", "mean_abs_shap")
@@ -337,7 +314,7 @@ def train_regional_model(spark: SparkSession, data_dir: str, candidate=M.REGIONA
     rows, city_cols = with_city_indicators(rows, levels)
     feats = REGIONAL_BASE_FEATURES + city_cols
     split = R.fraction_split(rows, ["date", "city", "category", "units_sold"], 0.8, F.col("date"))
-    data = M.sized(M.sanitize(split, feats)).cache()
+    data = M.sanitize(split, feats).cache()
     train, test = data.where(F.col("role") == "train"), data.where(F.col("role") == "test")
     model = M.fit(train, feats, "extra_units_sold", candidate, weight="weight")
     M.save_bundle(spark, model, f"{root}/regional/model", feats, "extra_units_sold",

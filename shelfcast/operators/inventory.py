@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions import round_half_up
 
 POSITION_KEY = ["sku_id", "warehouse_id"]
+MICROS_PER_DAY = 86_400_000_000
 
 
-def current_positions(snapshots: DataFrame) -> DataFrame:
-    """One row per position from its latest snapshot.
+def current_positions(snapshots: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per position, and per value of the columns ``by``, from its latest snapshot.
 
     Ties on the latest snapshot go to the largest stock on hand, then on order, then
     lead time (nulls lose).  ``available`` = stock on hand + on order (null as 0).
@@ -26,14 +27,20 @@ def current_positions(snapshots: DataFrame) -> DataFrame:
         "snapshot_at", "stock_on_hand",
         F.col("on_order").isNotNull().alias("has_order"), "on_order",
         F.col("lead_time_days").isNotNull().alias("has_lead"), "lead_time_days")
-    latest = snapshots.groupBy(*POSITION_KEY).agg(F.max(order).alias("w"))
+    latest = snapshots.groupBy(*POSITION_KEY, *by).agg(F.max(order).alias("w"))
     return latest.select(
-        *POSITION_KEY, F.col("w.stock_on_hand").alias("stock_on_hand"),
+        *POSITION_KEY, *by, F.col("w.stock_on_hand").alias("stock_on_hand"),
         F.col("w.on_order").alias("on_order"), F.col("w.lead_time_days").alias("lead_time_days"),
         F.col("w.snapshot_at").alias("snapshot_at"),
         (F.col("w.stock_on_hand") + F.coalesce(F.col("w.on_order"), F.lit(0.0))).alias("available"))
 
 
+def position_history(snapshots: DataFrame) -> DataFrame:
+    """One row per position and UTC day with a snapshot, from that day's latest one."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("snapshot_at") / MICROS_PER_DAY).cast("int"))
+    return current_positions(snapshots.withColumn("day", day), ("day",))
+
+
 def recent_panel(clean: DataFrame, days: int) -> DataFrame:
     """The last ``days`` days of the gap-free daily panel for every SKU.
 
@@ -129,6 +136,81 @@ def risk_register(cover: DataFrame, stockout_ratio: float = 1.15, cover_weeks: f
                     "lead_time_days", reasons.alias("reasons"), "trend"))
 
 
+def replenishment(cover: DataFrame, stockout_ratio: float = 1.15) -> DataFrame:
+    """Units to move between warehouses, or to buy, so that every stockout risk is covered.
+
+    ``cover`` is the result of :func:`stock_cover`.  A position with ``expected`` above
+    ``stockout_ratio`` x ``available`` needs the gap; one with more than it expects to sell can
+    spare the surplus that it has on hand.  Within a SKU the largest need is served first, from the
+    largest surplus.  Both are laid end to end as stretches of units; each piece between two
+    neighbouring ends belongs to one need and one surplus, which a window finds without pairing
+    positions.
+    """
+    gap = round_half_up(F.col("expected") - F.col("available"), 6)
+    need = F.when(F.col("expected") > stockout_ratio * F.col("available"), F.ceil(gap))
+    spare = F.when(gap < 0, F.greatest(F.floor(F.least("stock_on_hand", -gap)), F.lit(0)))
+    sides = cover.select("sku_id", "warehouse_id", F.coalesce(need, spare).cast("long").alias("units"),
+                         need.isNotNull().alias("needs")).where("units > 0")
+    ends = Window.partitionBy("sku_id", "needs").orderBy(F.col("units").desc(), "warehouse_id")
+    sides = sides.withColumn("end", F.sum("units").over(ends.rowsBetween(Window.unboundedPreceding, 0)))
+    line = Window.partitionBy("sku_id").orderBy("end", "needs", "warehouse_id")
+    onward = line.rowsBetween(0, Window.unboundedFollowing)
+    pieces = sides.select(
+        "sku_id", F.first(F.when(F.col("needs"), F.col("warehouse_id")), True).over(onward).alias("to_warehouse"),
+        F.first(F.when(~F.col("needs"), F.col("warehouse_id")), True).over(onward).alias("from_warehouse"),
+        (F.col("end") - F.coalesce(F.lag("end").over(line), F.lit(0))).alias("units"))
+    return pieces.where("to_warehouse is not null and units > 0")
+
+
+def reorder_points(positions: DataFrame, panel: DataFrame, service_level: float = 0.95) -> DataFrame:
+    """Stock level at which each position must reorder: the ``service_level`` percentile, with
+    linear interpolation, of what its SKU sold over any span as long as the lead time.
+
+    A SKU's running totals are one array as long as the calendar, so each span is one difference.
+    Positions without a lead time, or with one longer than the SKU's history, give no row.
+    """
+    w = Window.partitionBy("sku_id").orderBy("date")
+    totals = panel.select("sku_id", "date", F.sum("units_sold").over(w).alias("total")).groupBy("sku_id").agg(
+        F.concat(F.array(F.lit(0).cast("long")), F.transform(
+            F.array_sort(F.collect_list(F.struct("date", "total"))), lambda x: x["total"])).alias("totals"))
+    lead = F.col("lead_time_days")
+    leads = positions.where(lead >= 1).select("sku_id", "lead_time_days").distinct().join(totals, "sku_id") \
+        .where(F.size("totals") > lead)
+    sums = F.array_sort(F.transform(F.sequence(lead, F.size("totals") - 1),
+                                    lambda i: F.get("totals", i) - F.get("totals", i - lead)))
+    at = service_level * (F.size("sums") - 1)
+    low = F.floor(at).cast("int")
+    below, above = F.get("sums", low), F.coalesce(F.get("sums", low + 1), F.get("sums", low))
+    point = below + (at - low) * (above - below)
+    found = leads.select("sku_id", "lead_time_days", sums.alias("sums")).select(
+        "sku_id", "lead_time_days", F.size("sums").cast("long").alias("spans"),
+        (F.aggregate("sums", F.lit(0).cast("long"), lambda a, x: a + x) / F.size("sums")).alias("mean_demand"),
+        point.alias("reorder_point"))
+    return positions.join(found, ["sku_id", "lead_time_days"]).select(
+        *POSITION_KEY, "spans", "mean_demand", "reorder_point",
+        (F.col("reorder_point") - F.col("mean_demand")).alias("safety_stock"), "available",
+        (F.col("available") < F.col("reorder_point")).alias("reorder"))
+
+
+def order_deadlines(positions: DataFrame, forecast: DataFrame) -> DataFrame:
+    """When each position runs out under a daily forecast, and the day to order by.
+
+    A SKU's forecast is one array as long as the horizon.  ``overdue`` compares with the day
+    before the forecast starts; positions without a lead time or a forecast give no row.
+    """
+    w = Window.partitionBy("sku_id").orderBy("date")
+    curve = forecast.select("sku_id", "date", F.sum("predicted_units").over(w).alias("total")).groupBy("sku_id").agg(
+        F.array_sort(F.collect_list(F.struct("date", "total"))).alias("curve"))
+    run_out = F.get(F.filter("curve", lambda x: x["total"] > F.col("available")), F.lit(0))["date"]
+    short = F.element_at("curve", -1)["total"] - F.col("available")
+    rows = positions.where("lead_time_days is not null").join(curve, "sku_id").withColumn("run_out", run_out)
+    order_by = F.date_sub("run_out", F.col("lead_time_days"))
+    return rows.select(
+        *POSITION_KEY, "available", "lead_time_days", "run_out", order_by.alias("order_by"),
+        F.coalesce(order_by < F.get("curve", F.lit(0))["date"], F.lit(False)).alias("overdue"),
+        F.greatest(short, F.lit(0.0)).alias("short_units"))
+
+
 def rank_risks(register: DataFrame) -> DataFrame:
     """Register order: severity descending, then type, SKU and warehouse."""
     return register.orderBy(F.col("severity_raw").desc(), "risk_type", "sku_id", "warehouse_id")

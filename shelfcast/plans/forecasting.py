@@ -137,13 +137,15 @@ def baseline_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return hit.unionByName(cold)
 
 
-def _campaign_model_frame(spark: SparkSession, data_dir: str, features: list[str],
-                          means: dict[str, float]) -> DataFrame:
+def campaign_model_inputs(spark: SparkSession, data_dir: str, features: list[str],
+                          means: dict[str, float], followers: float | None = None) -> DataFrame:
     """Request rows carrying every campaign feature a lift model needs: creator
-    values where the request has them, training means otherwise."""
+    values where the request has them, training means otherwise.  ``followers`` replaces
+    the creators' own."""
     req = _requests(spark, data_dir).select("request_id", "campaign_active", "influencer",
                                             *campaign_input_columns())
-    log_f = F.log10(F.greatest(F.col("followers"), F.lit(1000.0)))
+    reached = F.col("followers") if followers is None else F.lit(float(followers))
+    log_f = F.log10(F.greatest(reached, F.lit(1000.0)))
     norm = F.least(F.col("engagement") * 10, F.lit(1.0))
     known = {"log_followers": log_f, "engagement_rate": F.col("engagement"),
              "norm_engagement_rate": norm, "reach_x_er": log_f * norm,
@@ -176,7 +178,7 @@ def component_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     for label in C.LIFT_LABELS:
         if label in lifts:
             model, manifest = lifts[label]
-            frame = _campaign_model_frame(spark, data_dir, manifest["features"],
+            frame = campaign_model_inputs(spark, data_dir, manifest["features"],
                                           manifest["means"])
             scored = M.predict(model, frame, label).select("request_id", label)
             out = out.join(scored, "request_id", "left")

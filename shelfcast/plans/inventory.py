@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import inventory as I
 from shelfcast.operators import sales as S
 from shelfcast.operators import signals as G
-from shelfcast.plans.common import clean_sales, load, output_path
+from shelfcast.plans.common import clean_sales, load, output_path, panel
 from shelfcast.plans.demand import PANEL_CTE, SCORED_CTE
 from shelfcast.sources.tables import latest_version, write_new_version
 
@@ -54,7 +54,7 @@ register AS (
   FROM flagged WHERE risk_type IS NOT NULL)"""
 
 
-def _recent_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent slice of the scored panel that run rates and projections read."""
     recent = I.recent_panel(clean_sales(spark, data_dir), RECENT_DAYS)
     return S.with_moving_average(recent)
@@ -92,7 +92,7 @@ RUN_RATE_SQL = "WITH " + RUN_RATE_CTE + "\nSELECT * FROM rates"
 
 def run_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent run rate and trend per SKU."""
-    return I.run_rate(_recent_demand(spark, data_dir), RUN_RATE_DAYS)
+    return I.run_rate(recent_demand(spark, data_dir), RUN_RATE_DAYS)
 
 
 STOCK_COVER_SQL = "WITH " + COVER_CTE + """
@@ -273,7 +273,7 @@ FROM x"""
 
 def project_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourteen-day stock projection for every what-if scenario."""
-    demand = I.projection_demand(_recent_demand(spark, data_dir))
+    demand = I.projection_demand(recent_demand(spark, data_dir))
     return I.project_stock(_positions(spark, data_dir), load(spark, data_dir, "stock_scenarios"),
                            demand)
 
@@ -305,3 +305,62 @@ FROM positions GROUP BY warehouse_id"""
 def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Available units and distinct SKUs per warehouse."""
     return I.warehouse_summary(_positions(spark, data_dir))
+
+
+POSITION_HISTORY_SQL = """
+WITH r AS (
+  SELECT *, CAST(snapshot_at AT TIME ZONE 'UTC' AS DATE) AS day, row_number() OVER (
+           PARTITION BY sku_id, warehouse_id, CAST(snapshot_at AT TIME ZONE 'UTC' AS DATE) ORDER BY snapshot_at DESC,
+           stock_on_hand DESC, on_order DESC NULLS LAST, lead_time_days DESC NULLS LAST) AS rn
+  FROM stock_positions)
+SELECT sku_id, warehouse_id, day, stock_on_hand, on_order, lead_time_days, snapshot_at,
+       stock_on_hand + coalesce(on_order, 0) AS available
+FROM r WHERE rn = 1"""
+
+
+def position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Available stock of every position on each day it was counted."""
+    return I.position_history(load(spark, data_dir, "stock_positions"))
+
+
+REPLENISHMENT_PLAN_SQL = "WITH " + COVER_CTE + """,
+g AS (SELECT c.sku_id, c.warehouse_id, p.stock_on_hand, c.expected > 1.15 * c.available AS needs,
+             round(c.expected - c.available, 6) AS gap
+      FROM cover c JOIN positions p ON p.sku_id = c.sku_id AND p.warehouse_id = c.warehouse_id),
+need AS (SELECT sku_id, warehouse_id, CAST(ceil(gap) AS BIGINT) AS units FROM g WHERE needs),
+spare AS (SELECT sku_id, warehouse_id, CAST(floor(least(stock_on_hand, -gap)) AS BIGINT) AS units FROM g
+          WHERE NOT needs AND gap < 0 AND floor(least(stock_on_hand, -gap)) > 0),
+n AS (SELECT *, sum(units) OVER (PARTITION BY sku_id ORDER BY units DESC, warehouse_id ROWS UNBOUNDED PRECEDING) AS hi FROM need),
+s AS (SELECT *, sum(units) OVER (PARTITION BY sku_id ORDER BY units DESC, warehouse_id ROWS UNBOUNDED PRECEDING) AS hi FROM spare),
+moved AS (SELECT n.sku_id, n.warehouse_id AS to_warehouse, s.warehouse_id AS from_warehouse,
+                 CAST(least(n.hi, s.hi) - greatest(n.hi - n.units, s.hi - s.units) AS BIGINT) AS units
+          FROM n JOIN s ON s.sku_id = n.sku_id AND s.hi > n.hi - n.units AND n.hi > s.hi - s.units),
+bought AS (SELECT n.sku_id, n.warehouse_id, NULL, CAST(n.units - coalesce(sum(m.units), 0) AS BIGINT) AS units
+           FROM n LEFT JOIN moved m ON m.sku_id = n.sku_id AND m.to_warehouse = n.warehouse_id
+           GROUP BY n.sku_id, n.warehouse_id, n.units)
+SELECT * FROM moved UNION ALL SELECT * FROM bought WHERE units > 0"""
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which units to move between warehouses, and which to buy, to cover every stockout risk.
+    The plan is written."""
+    return write_new_version(spark, I.replenishment(_cover(spark, data_dir)),
+                             output_path(spark, "replenishment_plan", data_dir, "plan"))
+
+
+REORDER_POINTS_SQL = "WITH " + PANEL_CTE + "," + POSITIONS_CTE + """,
+leads AS (SELECT DISTINCT sku_id, lead_time_days AS lead FROM positions WHERE lead_time_days >= 1),
+spans AS (SELECT l.sku_id, l.lead, a.date, sum(b.units_sold) AS units, count(*) AS days
+          FROM leads l JOIN panel a ON a.sku_id = l.sku_id
+          JOIN panel b ON b.sku_id = a.sku_id AND b.date <= a.date AND b.date > a.date - l.lead
+          GROUP BY l.sku_id, l.lead, a.date),
+r AS (SELECT sku_id, lead, count(*) AS spans, avg(units) AS mean_demand, quantile_cont(CAST(units AS DOUBLE), 0.95) AS reorder_point
+      FROM spans WHERE days = lead GROUP BY sku_id, lead)
+SELECT p.sku_id, p.warehouse_id, r.spans, r.mean_demand, r.reorder_point, r.reorder_point - r.mean_demand AS safety_stock,
+       p.available, p.available < r.reorder_point AS reorder
+FROM positions p JOIN r ON r.sku_id = p.sku_id AND r.lead = p.lead_time_days"""
+
+
+def reorder_points(spark: SparkSession, data_dir: str, service_level: float = 0.95) -> DataFrame:
+    """Stock level at which each position must reorder to meet the service level."""
+    return I.reorder_points(_positions(spark, data_dir), panel(spark, data_dir), service_level)

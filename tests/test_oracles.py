@@ -9,7 +9,7 @@ import pytest
 from tests.oracle import compare
 
 MODULES = ["demand", "inventory", "events", "campaigns", "regional", "profiling", "features",
-           "forecasting", "streams"]
+           "forecasting", "impact", "reporting", "streams"]
 
 
 def _cases():

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from shelfcast.functions import norm_text
 from shelfcast.operators import campaigns as C
 from shelfcast.plans.common import load, output_path
-from shelfcast.sources.tables import write_metrics, write_new_version, write_table
+from shelfcast.sources.tables import read_csv_table, write_metrics, write_new_version, write_table
 
 WS = C.WHITESPACE_RUN
 
@@ -397,3 +397,13 @@ def expanding_folds(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
     pos = brand_positions(spark, data_dir)
     n = pos.agg(F.count(F.lit(1))).scalar()
     return C.expanding_folds(pos, n, k).select(F.col("fold").cast("int"), "post_id", "role")
+
+
+DELIVERED_COLUMNS = ["post_id", "influencer_handle", "influencer_tier", "platform", "product_id", "post_timestamp",
+                     "followers_count", "comments", "caption", "hashtags", "is_brand_post", "search_trend_score",
+                     "peak_lift_pct"]
+
+
+def import_posts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Creator posts from a CSV file or a folder of them, found by column name."""
+    return read_csv_table(spark, path, "posts", DELIVERED_COLUMNS).select(*DELIVERED_COLUMNS)

@@ -6,10 +6,13 @@ read instead of silently changing types downstream.
 
 from __future__ import annotations
 
+import csv
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _D, _L, _I, _F, _B = (T.StringType(), T.DateType(), T.LongType(), T.IntegerType(),
@@ -70,22 +73,66 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: How CSV files are written and read: no value changes on the way.
+CSV_FORMAT = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``data_dir`` with its declared schema."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
-
-
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV export of an input table (header row, declared schema)."""
-    return (spark.read.schema(SCHEMAS[name]).option("header", True)
-            .option("mode", "FAILFAST").csv(path))
+    """Read one input table from ``data_dir`` with its declared schema; fails when the files
+    lack one of the declared columns."""
+    path = table_path(data_dir, name)
+    if name not in SCHEMAS:
+        return spark.read.parquet(path)
+    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path}: no column {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def _csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names in the first line of one CSV file."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([(line or "").removeprefix("\ufeff")]), []))
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read CSV deliveries of an input table, one file or a folder of files, with its declared types.
+
+    Columns are found by the header line of each file, so their order may differ between files; a
+    file without one of ``columns`` (default: all declared ones) fails the read.  Quoted values may
+    hold line breaks and doubled quotes, backslashes are plain text, and ``""`` is empty text while
+    nothing at all is null.  A value that does not fit its type fails the run.
+
+    One file is read by one task, as only its start tells which line breaks are quoted.
+    """
+    fields = [f for f in SCHEMAS[name] if columns is None or f.name in columns]
+    files = [f"{r[0]}" for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    if not files:
+        raise FileNotFoundError(f"no CSV file under {path}")
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        header = _csv_header(spark, file)
+        missing = [f.name for f in fields if f.name not in header]
+        if missing:
+            raise ValueError(f"{file}: no column {', '.join(missing)} in the header")
+        by_header.setdefault(header, []).append(file)
+    parts = []
+    for header, found in by_header.items():
+        text = T.StructType([T.StructField(f"{i}", _S) for i in range(len(header))])
+        rows = spark.read.schema(text).options(**CSV_FORMAT, mode="FAILFAST").csv(found)
+        parts.append(rows.select(*[F.col(f"`{header.index(f.name)}`").cast(f.dataType).alias(f.name) for f in fields]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def new_version(root: str) -> str:
@@ -115,7 +162,8 @@ def write_table(df: DataFrame, root: str, fmt: str = "parquet",
     path = new_version(root)
     writer = df.write.format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_FORMAT | {"emptyValue": '""'}, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+                                timestampFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -143,3 +143,37 @@ def demand_features(clean: DataFrame, products: DataFrame, calendar: DataFrame,
     feats = demand_feature_names()
     return rows.select("sku_id", "date", "brand_id", "category", "units_sold",
                        *[F.col(f).cast(T.DoubleType()).alias(f) for f in feats])
+
+
+def aligned(rows: DataFrame, features: list[str], indicators: dict[str, Column]) -> Column:
+    """The row's values in the order of ``features``, as an array of doubles.
+
+    ``indicators`` maps a name to a value; a feature ``<name>_<value>`` is 1 for rows with that
+    value.  Features that ``rows`` does not have are 0, and null values stay null.
+    """
+    def value(feature: str) -> Column:
+        if feature in rows.columns:
+            return F.col(feature).cast("double")
+        own = [F.lit(feature) == F.concat(F.lit(f"{name}_"), v) for name, v in indicators.items() if feature.startswith(f"{name}_")]
+        return F.when(own[0], 1.0).otherwise(0.0) if own else F.lit(0.0)
+    return F.array(*[value(f) for f in features])
+
+
+def vocabulary(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``column_name, value, code`` for every value of the columns; codes are the positions of a
+    sparse one-hot vector, counted per column in the order of the values."""
+    values = rows.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("x")).select("x.*").distinct()
+    return values.where("value is not null").withColumn("code", F.row_number().over(
+        Window.partitionBy("column_name").orderBy("value")) - 1)
+
+
+def encode(rows: DataFrame, codes: DataFrame, column: str, out: str) -> DataFrame:
+    """Replace a column by the position of its one; null where the vocabulary lacks the value."""
+    own = codes.where(F.col("column_name") == column).select(F.col("value").alias(column), F.col("code").alias(out))
+    return rows.join(own, column, "left").drop(column)
+
+
+def decode(encoded: DataFrame, codes: DataFrame) -> DataFrame:
+    """Replace ``column_name, code`` by ``column_name, value``."""
+    return encoded.join(codes, ["column_name", "code"], "left").drop("code")

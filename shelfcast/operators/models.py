@@ -99,9 +99,11 @@ def fit(train: DataFrame, features: list[str], label: str, c: Candidate,
 
 
 def save_bundle(spark: SparkSession, model: TreeModel, path: str, features: list[str],
-                label: str, model_type: str, means: dict[str, float] | None = None) -> None:
+                label: str, model_type: str, means: dict[str, float] | None = None,
+                facts: dict[str, Any] | None = None) -> None:
     """Save the next version of a model with its manifest: ordered features, label, type
-    and, where given, the features' training means.  Writing the manifest publishes it."""
+    and, where given, the features' training means and further ``facts`` such as training dates.
+    Writing the manifest publishes it; earlier versions stay."""
     version = new_version(path)
     base = pd.DataFrame([{"tree": -1, "node": 0, "feature": -1, "split": 0.0, "left": -1, "value": model.base,
                           "cover": 0.0, "gain": 0.0}])
@@ -110,6 +112,7 @@ def save_bundle(spark: SparkSession, model: TreeModel, path: str, features: list
     manifest = {"features": features, "label": label, "model_type": model_type}
     if means:
         manifest["means"] = means
+    manifest |= facts or {}
     spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1) \
         .write.text(f"{version}/manifest")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import norm_text
 from shelfcast.operators import campaigns as C
 from shelfcast.operators import evaluation as V
+from shelfcast.operators import features as X
 from shelfcast.operators import models as M
 from shelfcast.operators import regional as R
 from shelfcast.operators import sales as S
@@ -20,8 +21,9 @@ from shelfcast.operators.features import demand_feature_names
 from shelfcast.plans import campaigns as campaign_plans
 from shelfcast.plans import features as feature_plans
 from shelfcast.plans.common import load, output_path, panel
+from shelfcast.plans.regional import split_by_fraction
 from shelfcast.session import checkpoint_root, job_dir
-from shelfcast.sources.tables import new_version, newest_version, write_table
+from shelfcast.sources.tables import latest_version, new_version, newest_version, write_new_version, write_table
 
 
 def model_root(spark: SparkSession, data_dir: str) -> str:
@@ -113,6 +115,60 @@ def score_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def served_demand(spark: SparkSession, data_dir: str, skus: list[str] | None = None, start: str | None = None,
+                  end: str | None = None) -> DataFrame:
+    """Daily demand with the saved scores, or without predictions while there is no scored table.
+
+    Days without a year of history are not served.  A scored table that cannot be read is an error.
+    """
+    order = F.row_number().over(S.series_window())
+    rows = panel(spark, data_dir).select("sku_id", "date", "units_sold", order.alias("row")).where("row > 365").drop("row")
+    if skus is not None:
+        rows = rows.where(F.col("sku_id").isin(list(skus)))
+    if start:
+        rows = rows.where(F.col("date") >= F.lit(start).cast("date"))
+    if end:
+        rows = rows.where(F.col("date") <= F.lit(end).cast("date"))
+    scored = latest_version(spark, output_path(spark, "score_demand_history", data_dir, "scored_demand"))
+    if scored is None:
+        return rows.select("*", F.lit(None).cast("double").alias("predicted_units"), F.lit("features").alias("source"))
+    return rows.join(scored.select("sku_id", "date", "predicted_units"), ["sku_id", "date"], "left").select(
+        "*", F.lit("scored").alias("source"))
+
+
+def retrain_demand_model(spark: SparkSession, data_dir: str, candidates=M.DEMAND_CANDIDATES, holdout_days: int = 28) -> DataFrame:
+    """Fit the kind of model in service anew on all rows before the last ``holdout_days`` dates, and
+    put it into service if it predicts those dates with a lower error.
+
+    The new model is saved with its training dates and errors in either case.  The model that it
+    replaces stays as the earlier version of the one in service.
+    """
+    serving, manifest = demand_winner(spark, data_dir)
+    candidate = next(c for c in candidates if c.name == manifest["model_type"].split(":")[1])
+    feats = demand_feature_names()
+    rows = _demand_inputs(spark, data_dir).cache()
+    first = F.date_sub(panel(spark, data_dir).agg(F.max("date")).scalar(), holdout_days - 1)
+    train = rows.where(F.col("date") < first)
+    model = M.fit(train, feats, "units_sold", candidate)
+    held_out = rows.where(F.col("date") >= first)
+    y, reports = F.col("units_sold"), []
+    for name, fitted in (("serving", serving), ("new", model)):
+        e = F.greatest("p", F.lit(0.0)) - y
+        reports.append(M.predict(fitted, held_out, "p").agg(
+            F.count(F.lit(1)).alias("n"), (100 * F.sum(F.abs(e)) / (F.sum(F.abs(y)) + 1e-9)).alias("wmape"),
+            F.avg(e).alias("bias")).select(F.lit(name).alias("model"), "*"))
+    root = model_root(spark, data_dir)
+    report = write_new_version(spark, reports[0].unionByName(reports[1]).coalesce(1), f"{root}/demand/retraining")
+    errors = {r["model"]: r["wmape"] for r in report.collect()}
+    better = errors["new"] is not None and errors["new"] < errors["serving"]
+    dates = train.agg(F.min("date"), F.max("date")).first()
+    facts = {"trained_from": str(dates[0]), "trained_to": str(dates[1]), "holdout_wmape": errors["new"]}
+    for name in ["retrained"] + ["winner"] * better:
+        M.save_bundle(spark, model, f"{root}/demand/{name}", feats, "units_sold", manifest["model_type"], facts=facts)
+    rows.unpersist()
+    return report.withColumn("in_service", F.col("model") == ("new" if better else "serving"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved demand model's features ranked by importance with percent share."""
     model, manifest = demand_winner(spark, data_dir)
@@ -343,19 +399,44 @@ def regional_bundle(spark: SparkSession, data_dir: str, train_if_absent: bool =
     return bundle
 
 
+def _with_model_features(rows: DataFrame, feats: list[str]) -> DataFrame:
+    levels = [c[len("city_"):] for c in feats if c.startswith("city_")]
+    rows = rows.select("*", *[(F.col("city") == c).cast("int").alias(f"city_{c}") for c in levels])
+    rows = M.sanitize(rows, [f for f in feats if f in rows.columns])
+    return rows.select("*", *[F.lit(0.0).alias(f) for f in feats if f not in rows.columns])
+
+
+def regional_group_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean measured and predicted surge by city, by category and in income booms, on held-out rows.
+
+    Groups are formed on the codes of a stored vocabulary and named from it afterwards, so every
+    row counts under its own city and category, also if the model has no indicator for them.
+    """
+    model, manifest = regional_bundle(spark, data_dir)
+    held_out = split_by_fraction(spark, data_dir).where("role = 'test'").select("city", norm_text("category").alias("category"), "date")
+    rows = regional_rows(spark, data_dir).join(held_out, ["city", "category", "date"], "left_semi")
+    codes = write_new_version(spark, X.vocabulary(rows, ["city", "category"]), f"{model_root(spark, data_dir)}/regional/vocabulary")
+    boom = F.coalesce(F.col("income_velocity") > 0.1, F.lit(False)).alias("boom")
+    scored = M.predict(model, _with_model_features(rows.select("*", boom), manifest["features"]), "p").select(
+        "city", "category", "boom", "extra_units_sold", _clip("p").alias("p"))
+    scored = X.encode(X.encode(scored, codes, "city", "city_code"), codes, "category", "category_code")
+    groups = F.explode(F.array_compact(F.array(
+        F.struct(F.lit("city").alias("column_name"), F.col("city_code").alias("code")),
+        F.struct(F.lit("category").alias("column_name"), F.col("category_code").alias("code")),
+        F.when(F.col("boom"), F.struct(F.lit("boom").alias("column_name"), F.lit(None).cast("int").alias("code"))))))
+    means = scored.select(groups.alias("g"), "extra_units_sold", "p").groupBy("g.column_name", "g.code").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("extra_units_sold").alias("mean_actual"), F.avg("p").alias("mean_predicted"))
+    return X.decode(means, codes).select(
+        F.col("column_name").alias("dimension"), F.when(F.col("column_name") == "boom", "yes").otherwise(F.col("value")).alias("value"),
+        "n", "mean_actual", "mean_predicted")
+
+
 def regional_overrides(spark: SparkSession, data_dir: str, income_velocity: float = 0.25,
                        price_velocity: float = 0.2) -> DataFrame:
     """Every regional row scored as is and under a boom scenario of income and price
     velocity, both clipped to [0, 50]."""
     model, manifest = regional_bundle(spark, data_dir)
-    feats = manifest["features"]
-    rows = regional_rows(spark, data_dir)
-    levels = [c[len("city_"):] for c in feats if c.startswith("city_")]
-    rows = rows.select("*", *[(F.col("city") == c).cast("int").alias(f"city_{c}") for c in levels])
-    rows = M.sanitize(rows, [f for f in feats if f in rows.columns])
-    for f in feats:
-        if f not in rows.columns:
-            rows = rows.withColumn(f, F.lit(0.0))
+    rows = _with_model_features(regional_rows(spark, data_dir), manifest["features"])
     plain = M.predict(model, rows, "predicted")
     boom = M.predict(model, plain.withColumn("income_velocity", F.lit(income_velocity))
                      .withColumn("price_velocity", F.lit(price_velocity)), "boom_predicted")

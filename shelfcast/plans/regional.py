@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import norm_text
+from shelfcast.operators import features as X
 from shelfcast.operators import regional as R
 from shelfcast.plans.common import load, output_path
 from shelfcast.sources.tables import write_metrics, write_table
@@ -161,3 +162,20 @@ def one_hot_regional(spark: SparkSession, data_dir: str) -> DataFrame:
         for level in sorted(levels[name])[1:]:
             cols.append((F.col(name) == level).cast("int").alias(f"{name}_{level}"))
     return rows.select("city", "category", "date", *cols)
+
+
+ALIGNED_FEATURES = ["units_sold", "median_income", "median_home_price", "category_everyday", "category_luxury",
+                    "category_outlet"]
+
+ALIGN_FEATURES_SQL = """
+SELECT city, category, date, [CAST(units_sold AS DOUBLE), median_income, median_home_price,
+  CAST(coalesce(lower(trim(category)) = 'everyday', false) AS DOUBLE), CAST(coalesce(lower(trim(category)) = 'luxury', false) AS DOUBLE),
+  CAST(coalesce(lower(trim(category)) = 'outlet', false) AS DOUBLE)] AS features
+FROM city_demand"""
+
+
+def align_features(spark: SparkSession, data_dir: str, features: list[str] | None = None) -> DataFrame:
+    """Regional rows in a saved model's feature order; absent features are 0, extra ones dropped."""
+    rows = _regional(spark, data_dir)
+    values = X.aligned(rows, features or ALIGNED_FEATURES, {"category": norm_text("category")})
+    return rows.select("city", "category", "date", values.alias("features"))

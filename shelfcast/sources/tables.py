@@ -74,7 +74,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 #: How CSV files are written and read: no value changes on the way.
-CSV_FORMAT = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+CSV_FORMAT = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -130,7 +130,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str, columns: list[str]
     parts = []
     for header, found in by_header.items():
         text = T.StructType([T.StructField(f"{i}", _S) for i in range(len(header))])
-        rows = spark.read.schema(text).options(**CSV_FORMAT, mode="FAILFAST").csv(found)
+        rows = spark.read.schema(text).options(**CSV_FORMAT, nullValue="\0", emptyValue="", mode="FAILFAST").csv(found)
         parts.append(rows.select(*[F.col(f"`{header.index(f.name)}`").cast(f.dataType).alias(f.name) for f in fields]))
     return reduce(DataFrame.unionByName, parts)
 
@@ -162,7 +162,7 @@ def write_table(df: DataFrame, root: str, fmt: str = "parquet",
     path = new_version(root)
     writer = df.write.format(fmt)
     if fmt == "csv":
-        writer = writer.options(**CSV_FORMAT | {"emptyValue": '""'}, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+        writer = writer.options(**CSV_FORMAT, nullValue="", emptyValue='""', timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
                                 timestampFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -119,9 +119,15 @@ def _search(pdf: pd.DataFrame) -> pd.DataFrame:
     if len(own):
         words, counts = own["word"].tolist(), own["n"].tolist()
         seekers, n, at_home = pdf["word"].tolist(), pdf["n"].tolist(), pdf["own"].tolist()
+        # One edit leaves the first or the last letters of a word as they are.
+        half = LEAST_LETTERS // 2
+        heads, tails = [w[:half] for w in words], [w[-half:] for w in words]
         for low, high, who in _leaves(np.array(own["vector"].tolist()), np.array(pdf["vector"].tolist())):
-            rows += [(seekers[i], n[i], words[j], counts[j]) for i in who.tolist() for j in range(low, high)
-                     if (not at_home[i] or seekers[i] < words[j]) and one_edit(seekers[i], words[j])]
+            for i in who.tolist():
+                word, first, last = seekers[i], seekers[i][:half], seekers[i][-half:]
+                rows += [(word, n[i], words[j], counts[j]) for j in range(low, high)
+                         if (heads[j] == first or tails[j] == last) and (not at_home[i] or word < words[j])
+                         and one_edit(word, words[j])]
     return pd.DataFrame(rows, columns=["word", "n", "near", "near_n"])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import evaluation as V
+from shelfcast.operators.models import DEMAND_CANDIDATES
 from shelfcast.plans import demand, features, inventory, models
 from shelfcast.plans.common import load, output_path
 from shelfcast.plans.events import HOLIDAY_KEYS, calendar
@@ -29,7 +30,7 @@ def _write(df: DataFrame, path: str, tables: dict[str, str], name: str) -> DataF
     return df.sparkSession.read.parquet(path)
 
 
-def offline_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def offline_demand_job(spark: SparkSession, data_dir: str, candidates=DEMAND_CANDIDATES) -> DataFrame:
     """Ingest sales, build the panel and features, train and compare the demand
     models, evaluate the winner on the evaluation period, score all history and
     write every report.  Returns the list of written tables with row counts."""
@@ -40,7 +41,7 @@ def offline_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, output_path(spark, "ingest_unit_sales", data_dir, "clean_sales"))
     demand.daily_demand_panel(spark, data_dir)
     features.demand_feature_table(spark, data_dir)
-    comparison = models.train_demand_models(spark, data_dir)
+    comparison = models.train_demand_models(spark, data_dir, candidates)
     _write(comparison, output_path(spark, job, data_dir, "model_comparison"), tables,
            "model_comparison")
     scored = models.score_demand_history(spark, data_dir)

@@ -286,14 +286,16 @@ LIFT_TARGET_SUMMARY_SQL = """
 WITH dp AS (SELECT DISTINCT * FROM posts),
 u AS (UNPIVOT (SELECT post_id, is_brand_post, """ + ", ".join(C.LIFT_LABELS) + """ FROM dp)
       ON """ + ", ".join(C.LIFT_LABELS) + """ INTO NAME label VALUE v),
-s AS (SELECT label, 'all' AS scope, v FROM u UNION ALL SELECT label, 'brand', v FROM u WHERE is_brand_post = 1)
+s AS (SELECT label, 'all' AS scope, v FROM u UNION ALL SELECT label, 'brand', v FROM u WHERE is_brand_post = 1
+      UNION ALL SELECT unnest(""" + str(C.LIFT_LABELS) + """), 'all', NULL UNION ALL SELECT unnest(""" + str(C.LIFT_LABELS) + """), 'brand', NULL)
 SELECT label, scope, count(v) AS n, avg(v) AS mean, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, max(v) AS max
 FROM s GROUP BY label, scope"""
 
 
 def lift_target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample deviation and maximum of each lift label, over all posts and
-    over brand posts; one pass over the posts."""
+    over brand posts; one pass over the posts.  Every label and scope has a row, also
+    without posts."""
     posts = _posts(spark, data_dir)
     stacked = posts.select(
         "is_brand_post",
@@ -301,7 +303,9 @@ def lift_target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                             for c in C.LIFT_LABELS])).alias("x"))
     scoped = stacked.select("x.label", "x.v", F.explode(F.array_compact(F.array(
         F.lit("all"), F.when(F.col("is_brand_post") == 1, F.lit("brand"))))).alias("scope"))
-    return scoped.groupBy("label", "scope").agg(
+    every = spark.createDataFrame([(label, None, scope) for label in C.LIFT_LABELS for scope in ("all", "brand")],
+                                  "label string, v double, scope string")
+    return scoped.unionByName(every).groupBy("label", "scope").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"),
         F.when(F.count("v") >= 2, F.stddev_samp("v")).alias("std"), F.max("v").alias("max"))
 

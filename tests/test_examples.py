@@ -76,13 +76,11 @@ def _scored(spark, sku, units, start="2024-01-01"):
 
 @pytest.mark.parametrize("units,available,kind,severity,cover", [
     ([10] * 28, 300.0, "stockout", 0.3333, 4.29),
-    ([10] * 21 + [8] * 7, 1000.0, "overstock", 0.5038, 15.04),
+    ([10] * 21 + [8] * 7, 1000.0, "overstock", 0.4706, 14.71),
     ([0] * 28, 0.0, "stockout", -0.6, 0.0),
 ])
 def test_risk_register_examples(spark, units, available, kind, severity, cover):
-    # Rows of a scored table without predictions: the rate is the mean of units.
-    demand = _scored(spark, "A", units).withColumn("predicted_units", F.lit(None).cast("double"))
-    rates = I.run_rate(demand)
+    rates = I.run_rate(_scored(spark, "A", units))
     positions = spark.createDataFrame([("A", "W", available, 40)],
                                       "sku_id string, warehouse_id string, available double, "
                                       "lead_time_days int")

@@ -4,8 +4,8 @@ Every text becomes a sequence of word 5-grams labelled with their occurrence num
 sketch samples several minimum k-mers and keeps them in text order, so texts meet in a
 bucket when they share k-mers *and* their order.  Each bucket member is first compared with
 two texts of the bucket: the one that meets most texts over all its buckets, as the original
-of many edited copies does, and the one with the least digest.  A banded alignment of the
-k-mer sequences decides.  Linked texts form classes (connected components).  Buckets that
+of many edited copies does, and the one with the least digest.  A banded alignment of their
+words decides, so one changed word costs one word, not every k-mer over it.  Linked texts form classes (connected components).  Buckets that
 then still hold several classes are compared in full, in blocks of bounded size, so every two
 texts that meet in a bucket end in one class or have been compared.
 """
@@ -13,7 +13,6 @@ texts that meet in a bucket end in one class or have been compared.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +24,7 @@ from shelfcast.llm.common import written
 from shelfcast.sources.tables import read_table
 
 WORDS = 5
+#: Least share of the words of two near copies that stand in the same order in both.
 SIMILARITY = 0.8
 SKETCHES = 20
 MINIMA = 3
@@ -47,14 +47,14 @@ def word_codes(text: str, cache: dict[str, int]) -> np.ndarray:
     return np.fromiter((cache[w] for w in words), np.uint16, len(words))
 
 
-def kmers(codes: np.ndarray) -> np.ndarray:
+def kmers(codes: np.ndarray, words: int = WORDS) -> np.ndarray:
     """Occurrence-labelled k-mers in text order; a shorter text is one k-mer."""
     c = codes.astype(np.uint64) + np.uint64(1)
-    if len(c) < WORDS:
-        c = np.concatenate([c, np.zeros(WORDS - len(c), np.uint64)])
-    n = len(c) - WORDS + 1
+    if len(c) < words:
+        c = np.concatenate([c, np.zeros(words - len(c), np.uint64)])
+    n = len(c) - words + 1
     h = np.zeros(n, np.uint64)
-    for i in range(WORDS):
+    for i in range(words):
         h = _mix(h * _ODD + c[i:i + n])
     order = np.argsort(h, kind="stable")
     ranked, at = h[order], np.arange(n)
@@ -80,26 +80,34 @@ def order_sketches(labelled: np.ndarray) -> np.ndarray:
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared k-mers of the best banded alignment over all k-mers of both texts.
+    """Share of both texts' words that the best banded alignment of their word codes pairs up.
 
-    An alignment that reaches ``SIMILARITY`` leaves at most ``(1 - s) / (1 + s)`` of all
-    k-mers unmatched, so no match of it lies further off the diagonal than that.
+    An alignment that reaches ``SIMILARITY`` leaves at most ``1 - SIMILARITY`` of all words
+    unpaired, so no pair of it lies further off the diagonal than that.  The alignment's row
+    of the dynamic program is one large integer: a cleared bit is a step up of its length.
     """
     total = len(a) + len(b)
-    _, pa, pb = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    if len(pa) < SIMILARITY * (total - len(pa)):
-        return len(pa) / (total - len(pa))
-    near = np.abs(pa - pb) <= total * (1 - SIMILARITY) / (1 + SIMILARITY) + 1
-    chain = pb[near][np.argsort(pa[near])]
-    if np.all(chain[1:] > chain[:-1]):
-        length = len(chain)
-    else:
-        tails: list[int] = []
-        for p in chain.tolist():
-            i = bisect_left(tails, p)
-            tails[i:i + 1] = [p]
-        length = len(tails)
-    return length / (total - length)
+    if total * SIMILARITY > 2 * min(len(a), len(b)):
+        return 2 * min(len(a), len(b)) / total
+    short = min(len(a), len(b))
+    differ = np.flatnonzero(a[:short] != b[:short])
+    head = int(differ[0]) if len(differ) else short
+    differ = np.flatnonzero(a[head:][::-1][:short - head] != b[head:][::-1][:short - head])
+    tail = int(differ[0]) if len(differ) else short - head
+    a, b = a[head:len(a) - tail].tolist(), b[head:len(b) - tail].tolist()
+    places: dict[int, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    reach = int(total * (1 - SIMILARITY)) + 1
+    whole = (1 << len(a)) - 1
+    band, row = (1 << 2 * reach + 1) - 1, whole
+    for i, word in enumerate(b):
+        match = places.get(word, 0)
+        if match:
+            match &= band << i - reach if i >= reach else band >> reach - i
+            step = row & match
+            row = (row + step | row - step) & whole
+    return 2 * (head + tail + len(a) - row.bit_count()) / total
 
 
 def _sketch_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,20 +122,19 @@ def _sketch_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        keep = [aligned_similarity(kmers(np.frombuffer(x, np.uint16)),
-                                   kmers(np.frombuffer(y, np.uint16))) >= SIMILARITY
+        keep = [aligned_similarity(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16)) >= SIMILARITY
                 for x, y in zip(pdf["codes_a"], pdf["codes_b"])]
         yield pdf.loc[keep, ["a", "b"]]
 
 
 def _link_classes(pdf: pd.DataFrame) -> pd.DataFrame:
     """Links between the classes of a block's texts; texts of one class are not compared."""
-    texts = [kmers(np.frombuffer(c, np.uint16)) for c in pdf["codes"]]
+    texts = [np.frombuffer(c, np.uint16) for c in pdf["codes"]]
     roots = pdf["root"].tolist()
     label = np.unique(np.array([r.hex() for r in roots]), return_inverse=True)[1]
     sizes = np.array([len(t) for t in texts])
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
-    ids = np.unique(np.concatenate(texts), return_inverse=True)[1]
+    ids = np.unique(np.concatenate([kmers(t, 1) for t in texts]), return_inverse=True)[1]
     marked, links = np.zeros(ids.max() + 1, bool), []
     for i, (start, size) in enumerate(zip(starts, sizes)):
         if np.all(label == label[0]):
@@ -136,8 +143,8 @@ def _link_classes(pdf: pd.DataFrame) -> pd.DataFrame:
         marked[own] = True
         shared = np.add.reduceat(marked[ids], starts, dtype=np.int64)
         marked[own] = False
-        # An alignment never holds more k-mers than the texts share.
-        for j in np.flatnonzero((shared >= SIMILARITY * (size + sizes - shared)) & (label != label[i])):
+        # An alignment never pairs more words than the texts share.
+        for j in np.flatnonzero((2 * shared >= SIMILARITY * (size + sizes)) & (label != label[i])):
             if label[j] != label[i] and aligned_similarity(texts[i], texts[j]) >= SIMILARITY:
                 label[label == label[j]] = label[i]
                 links.append((roots[i], roots[j]))
@@ -152,17 +159,19 @@ def _with_open_buckets_compared(buckets: DataFrame, classes: DataFrame) -> DataF
     even then have every two of their blocks compared.
     """
     for across in (False, True):
-        members = buckets.select("bucket", "key").join(classes, "key")
-        held = (members.groupBy("bucket").agg(
+        sizes = classes.select("key", "root", (F.length("codes") + 64).alias("size"))
+        held = (buckets.select("bucket", "key").join(sizes, "key").groupBy("bucket").agg(
             F.min("root").alias("low"), F.max("root").alias("high"),
-            (F.sum(F.length("codes") + 64) / BLOCK_BYTES).cast("int").alias("more"))
+            (F.sum("size") / BLOCK_BYTES).cast("int").alias("more"))
             .where("low != high" + (" and more > 0" if across else "")).select("bucket", "more"))
+        # Word codes travel only to the buckets that are still open.
+        members = written(buckets.select("bucket", "key").join(held, "bucket"), "open-buckets").join(classes, "key")
         own = F.pmod(F.xxhash64("key"), F.col("more") + 1)
         block = F.struct(own.alias("x"), own.alias("y"))
         if across:
             block = F.explode(F.transform(F.sequence(F.lit(0), "more"), lambda o: F.struct(
                 F.least(own, o).alias("x"), F.greatest(own, o).alias("y"))))
-        links = written(members.join(held, "bucket").select("bucket", "codes", "root", block.alias("block"))
+        links = written(members.select("bucket", "codes", "root", block.alias("block"))
                         .groupBy("bucket", "block").applyInPandas(_link_classes, "a binary, b binary"),
                         "class-links")
         if links.isEmpty():

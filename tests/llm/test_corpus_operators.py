@@ -59,7 +59,7 @@ def test_edited_copies_without_their_original_are_one_class(spark, monkeypatch,
         for place in rng.choice(100, 1 + i % 2, replace=False):
             copy[place] = f"edit{i}x{place}"
         texts.append(" ".join(copy))
-    parts = [near_duplicates.kmers(near_duplicates.word_codes(t, {})) for t in texts]
+    parts = [near_duplicates.word_codes(t, {}) for t in texts]
     want = list(range(len(texts)))
     for i, a in enumerate(parts):
         for j in range(i):
@@ -73,9 +73,36 @@ def test_edited_copies_without_their_original_are_one_class(spark, monkeypatch,
 
 def test_alignment_counts_moved_text_as_different():
     words = np.arange(200, dtype=np.uint16)
-    a, moved = near_duplicates.kmers(words), near_duplicates.kmers(np.roll(words, 100))
-    assert near_duplicates.aligned_similarity(a, a) == 1.0
-    assert near_duplicates.aligned_similarity(a, moved) < near_duplicates.SIMILARITY
+    assert near_duplicates.aligned_similarity(words, words) == 1.0
+    assert near_duplicates.aligned_similarity(words, np.roll(words, 100)) < near_duplicates.SIMILARITY
+
+
+def common_words(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        new = [0]
+        for j, y in enumerate(b):
+            new.append(row[j] + 1 if x == y else max(row[j + 1], new[-1]))
+        row = new
+    return row[-1]
+
+
+def test_alignment_equals_the_longest_common_subsequence():
+    rng = np.random.default_rng(0)
+    for _ in range(300):
+        a = rng.integers(0, 8, rng.integers(1, 60)).astype(np.uint16)
+        b = np.delete(a, rng.integers(0, len(a), rng.integers(0, 6)))
+        b = np.insert(b, rng.integers(0, len(b) + 1, 2), 7).astype(np.uint16)
+        want, got = 2 * common_words(a, b) / (len(a) + len(b)), near_duplicates.aligned_similarity(a, b)
+        assert got == pytest.approx(want) if want >= near_duplicates.SIMILARITY else got < near_duplicates.SIMILARITY
+
+
+def test_copies_with_every_twentieth_word_changed_are_found(spark):
+    texts = [prose(i, 150).split() for i in range(40)]
+    copies = [[f"new{i}" if i % 20 == 9 else w for i, w in enumerate(t)] for t in texts]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts + copies)], "doc_id long, text string")
+    got = near_duplicates.near_duplicate_classes(docs).where("class_id = doc_id % 40").count()
+    assert got >= 0.95 * len(texts + copies)
 
 
 FORMATS = {  # made-up addresses and numbers

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.common import fold
@@ -61,26 +61,49 @@ def fit_bits(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return w, np.maximum((np.sign(x @ w) == y).mean(0) - 0.5, 0.01)
 
 
+def labelled_sample(labelled: DataFrame) -> DataFrame:
+    """``lang, text``: up to ``SAMPLE_PER_LANGUAGE`` different texts of every language.
+
+    Only hashes are shuffled to choose them, and each task keeps no more than the limit.
+    """
+    usable = labelled.where("lang is not null and text is not null").select(
+        "lang", "text", F.xxhash64("text").alias("_hash"))
+    order = Window.partitionBy("lang").orderBy("_hash")
+    chosen = (usable.select("lang", "_hash").distinct().withColumn("_rank", F.row_number().over(order))
+              .where(F.col("_rank") <= SAMPLE_PER_LANGUAGE).drop("_rank"))
+    return usable.join(chosen, ["lang", "_hash"], "left_semi").dropDuplicates(["lang", "_hash"]).drop("_hash")
+
+
+def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        yield pd.DataFrame({"lang": pdf["lang"], "profile": [ngram_profile(t).tobytes() for t in pdf["text"]]})
+
+
+def _fit(sample: pd.DataFrame) -> pd.DataFrame:
+    """Classifiers of the whole sample as one row."""
+    sample = sample.sort_values(["lang", "profile"])
+    languages = sorted(sample["lang"].unique())
+    at = sample["lang"].map({g: i for i, g in enumerate(languages)}).to_numpy()
+    x = np.frombuffer(b"".join(sample["profile"]), np.float32).reshape(-1, DIMENSIONS)
+    weights, trust = fit_bits(x, codewords(len(languages))[at].astype(np.float32))
+    return pd.DataFrame({"languages": [languages], "weights": [weights.astype(np.float32).tobytes()],
+                         "trust": [trust.astype(np.float64).tobytes()]})
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``lang_pred, score, ambiguous`` to ``doc_id`` of every row of ``docs``.
 
     Texts that are null or have no letter, and all texts when nothing is labelled, get
-    ``und`` with score 0.  ``labelled`` has ``text`` and ``lang``.
+    ``und`` with score 0.  ``labelled`` has ``text`` and ``lang``.  The classifiers are
+    fitted in one task on the bounded sample; only their weights reach the driver.
     """
-    usable = labelled.where("lang is not null and text is not null").select("lang", "text")
-    languages = sorted(r["lang"] for r in usable.select("lang").distinct().collect())
-
-    def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pd.DataFrame({"lang": pdf["lang"], "profile": [ngram_profile(t) for t in pdf["text"]]})
-
-    rows = [usable.where(F.col("lang") == g).distinct().orderBy(F.xxhash64("text")).limit(SAMPLE_PER_LANGUAGE)
-            .mapInPandas(profiles, "lang string, profile array<float>").toPandas() for g in languages]
+    model = (labelled_sample(labelled).mapInPandas(_profiles, "lang string, profile binary")
+             .groupBy().applyInPandas(_fit, "languages array<string>, weights binary, trust binary").first())
+    languages = model.languages if model else []
     code, weights, trust = codewords(max(len(languages), 1)), None, None
-    if languages:
-        sample = pd.concat(rows)
-        at = sample["lang"].map({g: i for i, g in enumerate(languages)}).to_numpy()
-        weights, trust = fit_bits(np.stack(sample["profile"].tolist()).astype(np.float32), code[at])
+    if model:
+        trust = np.frombuffer(model.trust)
+        weights = np.frombuffer(model.weights, np.float32).reshape(-1, len(trust))
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

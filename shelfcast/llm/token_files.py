@@ -13,7 +13,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,22 +48,25 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     the numbered parts; ``first`` counts the ids before a document within its part.  A null
     text is an empty one and holds only the end id.
     """
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, part, first = encoder(tokenizer_path, end_id), TaskContext.get().partitionId(), 0
-        for pdf in batches:
-            ids = list(ids_of(pdf["text"].tolist()))
-            sizes = np.array([len(i) for i in ids], np.int64)
-            starts = first + np.cumsum(sizes) - sizes
-            first += int(sizes.sum())
-            yield pd.DataFrame({"part": part, "first": starts, "doc_id": pdf["doc_id"].astype("Int64"),
-                                "n_tokens": sizes, "ids": [i.astype(np.int32) for i in ids]})
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ENCODE_ROWS):
+                rows = batch.slice(at, _ENCODE_ROWS)
+                ids = list(ids_of(rows["text"].to_pylist()))
+                ends = np.cumsum([0, *map(len, ids)])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).view(np.int32)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(ids), part, np.int32)), pa.array(first + ends[:-1]), rows["doc_id"],
+                     pa.array(np.diff(ends)), lists], ["part", "first", "doc_id", "n_tokens", "ids"])
+                first += int(ends[-1])
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     parts = max(docs.sparkSession.sparkContext.defaultParallelism * 2, int(size // PARTITION_BYTES) + 1)
     (rows.repartitionByRange(parts, F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
      .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
-     .mapInPandas(encode, "part int, first long, doc_id long, n_tokens long, ids array<int>")
+     .mapInArrow(encode, "part int, first long, doc_id long, n_tokens long, ids array<int>")
      .write.option("parquet.writer.version", "v2").option("parquet.enable.dictionary", "false")
      .option("parquet.block.size", ROW_GROUP_BYTES).parquet(path))
 
@@ -78,10 +81,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             .select("doc_id", (F.col("offset") + F.col("first")).alias("start"), "n_tokens", "ids"))
 
 
-def _checksums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        ids = [np.asarray(i, "<u4") for i in pdf.pop("ids")]
-        yield pdf.assign(n_tokens=[len(i) for i in ids], ids_crc32=[zlib.crc32(i.tobytes()) for i in ids])
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        lists = rows["ids"]
+        flat, ends = lists.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False), lists.offsets.to_numpy()
+        sums = [zlib.crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [rows["doc_id"], rows["start"], pa.array(np.diff(ends).astype(np.int64)), pa.array(sums, pa.int64())],
+            ["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
 def token_file_digest(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -89,5 +96,5 @@ def token_file_digest(spark: SparkSession, data_dir: str, tokenizer_path: str |
     path = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_path)
-    return read_token_files(spark, path).mapInPandas(
+    return read_token_files(spark, path).mapInArrow(
         _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -67,15 +67,16 @@ def with_catalog(sales: DataFrame, products: DataFrame,
     return base.join(cat, "sku_id", "left")
 
 
-def daily_panel(clean: DataFrame) -> DataFrame:
+def daily_panel(clean: DataFrame, last_date: Column | None = None) -> DataFrame:
     """Gap-free daily units per SKU.
 
     Every date from the SKU's first clean date to the latest clean date of the whole
     table is present; days without a record carry 0 units and ``filled = true``.
-    The latest date is a scalar subquery, so nothing passes through the driver.
+    The latest date is a scalar subquery, so nothing passes through the driver; pass
+    ``last_date`` when ``clean`` holds only some of the table's SKUs.
     """
     daily = clean.groupBy("sku_id", "date").agg(F.sum("units_sold").alias("units"))
-    last_date = clean.agg(F.max("date")).scalar()
+    last_date = clean.agg(F.max("date")).scalar() if last_date is None else last_date
     grid = (daily.groupBy("sku_id").agg(F.min("date").alias("first_date"))
             .select("sku_id", F.explode(F.sequence("first_date", last_date)).alias("date")))
     return (grid.join(daily, ["sku_id", "date"], "left")
@@ -84,6 +85,36 @@ def daily_panel(clean: DataFrame) -> DataFrame:
                     F.col("units").isNull().alias("filled")))
 
 
+def refreshed_panel(panel: DataFrame, days: DataFrame) -> DataFrame:
+    """``panel`` after the units of some days became known anew.
+
+    ``days`` has ``sku_id, date, units``, null units where a day no longer has a clean record.
+    Only the series of SKUs in ``days`` are built again.  All others are kept, cut or
+    continued with zero days where the latest date of the whole table has moved.
+    """
+    renewed = days.select("sku_id").distinct()
+    sold = (panel.where(~F.col("filled")).select("sku_id", "date", "units_sold")
+            .join(days, ["sku_id", "date"], "left_anti")
+            .union(days.where("units is not null").select("sku_id", "date", "units")))
+    last, before = sold.agg(F.max("date")).scalar(), panel.agg(F.max("date")).scalar()
+    kept = panel.select("sku_id", "date", "units_sold", "filled").join(renewed, "sku_id", "left_anti")
+    longer = (kept.where((F.col("date") == before) & (last > before))
+              .select("sku_id", F.explode(F.sequence(F.date_add("date", 1), last)).alias("date"),
+                      F.lit(0).cast("long"), F.lit(True)))
+    return (daily_panel(sold.join(renewed, "sku_id", "left_semi"), last)
+            .union(kept.where(F.col("date") <= last)).union(longer))
+
+
+def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of two panels that differ: ``sku_id, date, change, old_units, new_units``."""
+    old = old.select("sku_id", "date", F.col("units_sold").alias("old_units"), F.col("filled").alias("_old"))
+    new = new.select("sku_id", "date", F.col("units_sold").alias("new_units"), F.col("filled").alias("_new"))
+    same = F.col("old_units").eqNullSafe(F.col("new_units")) & F.col("_old").eqNullSafe(F.col("_new"))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    return (old.join(new, ["sku_id", "date"], "full").where(~same)
+            .select("sku_id", "date", change.alias("change"), "old_units", "new_units"))
+
+
 def series_window(key: str = "sku_id", order: str = "date") -> Window:
     return Window.partitionBy(key).orderBy(order)
 

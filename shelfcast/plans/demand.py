@@ -10,7 +10,8 @@ from shelfcast.functions import round_half_up
 from shelfcast.operators import evaluation as V
 from shelfcast.operators import sales as S
 from shelfcast.plans.common import clean_sales, load, output_path, panel, scored_panel, write_by_key
-from shelfcast.sources.tables import write_metrics, write_new_version, write_table
+from shelfcast.sources.tables import (latest_version, new_version, write_metrics, write_new_version,
+                                      write_table)
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) shared by the demand jobs.
@@ -95,6 +96,51 @@ def daily_demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("sku_id", "date", "units_sold", "filled")
 
 
+KNOWN_UNTIL = "2024-12-01 00:00:00"
+
+REFRESH_DEMAND_PANEL_SQL = f"""
+WITH old AS (WITH {PANEL_CTE.replace("FROM unit_sales", f"FROM unit_sales WHERE recorded_at < '{KNOWN_UNTIL}'")}
+             SELECT * FROM panel),
+new AS (WITH {PANEL_CTE} SELECT * FROM panel)
+SELECT sku_id, date,
+  CASE WHEN o.filled IS NULL THEN 'added' WHEN n.filled IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  o.units_sold AS old_units, n.units_sold AS new_units
+FROM old o FULL JOIN new n USING (sku_id, date)
+WHERE o.units_sold IS DISTINCT FROM n.units_sold OR o.filled IS DISTINCT FROM n.filled"""
+
+
+def update_stored_panel(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Bring the panel stored under ``root`` up to date with newly arrived ``records`` and return it.
+
+    The latest version of every record is kept beside the panel, so only the days that the new
+    records name are resolved again.  Late corrections, re-deliveries and any split into
+    deliveries end in the same panel; an update that died half-way can be repeated.
+    """
+    versions = f"{root}/versions"
+    stored = latest_version(spark, f"{root}/panel")
+    S.latest_versions(records).write.mode("append").parquet(versions)
+    known = spark.read.parquet(versions)
+    if stored is None:
+        fresh = S.daily_panel(S.clean_sales(known))
+    else:
+        named = records.select("sku_id", "date").distinct()
+        if named.isEmpty():
+            return stored
+        days = (S.latest_versions(known.join(named, ["sku_id", "date"], "left_semi"))
+                .groupBy("sku_id", "date").agg(F.sum("units_sold").alias("units")))
+        fresh = S.refreshed_panel(stored, write_new_version(spark, days, f"{root}/days"))
+    return spark.read.parquet(write_by_key(fresh, f"{root}/panel", "sku_id", ["date"]))
+
+
+def refresh_demand_panel(spark: SparkSession, data_dir: str, known_until: str = KNOWN_UNTIL) -> DataFrame:
+    """What the sales records that arrived from ``known_until`` on change in the daily panel."""
+    sales = load(spark, data_dir, "unit_sales")
+    early = F.col("recorded_at") < F.lit(known_until).cast("timestamp")
+    root = new_version(output_path(spark, "refresh_demand_panel", data_dir, "store"))
+    old = update_stored_panel(spark, sales.where(early), root)
+    return S.panel_changes(old, update_stored_panel(spark, sales.where(~early), root))
+
+
 MOVING_AVERAGE_FORECAST_SQL = "WITH " + SCORED_CTE + """
 SELECT sku_id, date, units_sold, predicted_units FROM scored"""
 

@@ -192,13 +192,10 @@ def component_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         frame = regional_input_frame(spark, data_dir).withColumnRenamed("income", "profile_income") \
             .withColumn("income", F.col("profile_income")).withColumn("price", F.col("house_price")) \
             .withColumn("is_luxury", F.lit(1))
-        for f in manifest["features"]:
-            if f.startswith("city_"):
-                frame = frame.withColumn(f, (F.col("city") == f[len("city_"):]).cast("int"))
-        frame = M.sanitize(frame.select("request_id", *[
-            (F.col(f) if f in frame.columns else F.lit(0.0)).alias(f)
-            for f in manifest["features"]]), manifest["features"])
-        scored = M.predict(model, frame, "regional")
+        feats = [f for f in manifest["features"] if not f.startswith("city_")]
+        frame = M.sanitize(frame.select("request_id", "city", *[
+            (F.col(f) if f in frame.columns else F.lit(0.0)).alias(f) for f in feats]), feats)
+        scored = M.predict(model, frame, "regional", "city")
         out = out.join(scored.select("request_id", F.least(F.greatest("regional", F.lit(0.0)),
                                                            F.lit(50.0)).alias("regional")),
                        "request_id", "left")

@@ -38,6 +38,26 @@ def test_boosted_model_beats_mean_and_reloads(spark):
     assert M.load_bundle(spark, path + "-absent") is None
 
 
+def test_indicators_of_a_text_column_equal_columns_of_ones_and_zeros(spark):
+    rng = random.Random(4)
+    # Made-up rows whose label depends on the city; None has no indicator.
+    rows = [(rng.random(), rng.choice(["x", "y", "z", None])) for _ in range(400)]
+    df = spark.createDataFrame([(a, c, 3.0 * (c == "y") + a) for a, c in rows], "a double, city string, y double").coalesce(1)
+    cand = M.Candidate("boost", "boost", {"maxIter": 10, "maxDepth": 3, "stepSize": 0.3})
+    short = M.fit(df, ["a"], "y", cand, indicators="city", levels=["y", "z"])
+    wide = df.select("*", *[F.coalesce((F.col("city") == c).cast("int"), F.lit(0)).alias(f"city_{c}") for c in "yz"])
+    names = ["a", "city_y", "city_z"]
+    assert short.features == names
+    both = M.predict(M.fit(wide, names, "y", cand), M.predict(short, wide, "p", "city"), "q")
+    assert both.where("abs(p - q) > 1e-9").count() == 0 and both.where("abs(p - y) > 1").count() == 0
+
+
+def test_rows_that_fit_one_worker_are_not_dealt_out():
+    # Workers that share rows wait a second for each other at every level of every tree.
+    assert M.training_workers(1_300_000, 51) == 1
+    assert M.training_workers(100_000_000, 51) > 5
+
+
 def test_folds_never_train_on_later_rows(spark):
     rows = [(f"p{i:03d}", dt.datetime(2024, 1, 1) + dt.timedelta(hours=7 * i)) for i in range(41)]
     df = spark.createDataFrame(rows, "post_id string, post_timestamp timestamp_ntz")

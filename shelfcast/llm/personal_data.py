@@ -22,8 +22,6 @@ from shelfcast.llm.common import written
 from shelfcast.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Spans the trees are fitted and calibrated on at most, chosen by hash.
-SAMPLE_SPANS = 20_000
 TREES = 10
 PRECISION = 0.95
 
@@ -124,33 +122,41 @@ def _tree_value(node, features: Column) -> Column:
                   _tree_value(node.leftChild(), features)).otherwise(_tree_value(node.rightChild(), features))
 
 
-def fit_span_selector(docs: DataFrame, sample_spans: int = SAMPLE_SPANS):
-    """Function from a span to "is personal", fitted on spans whose context settles it.
+def span_formats(docs: DataFrame) -> DataFrame:
+    """``fitting, label, n`` and the ``FEATURES`` of every span whose context settles what it is.
+
+    ``n`` counts the spans of one format, so the table stays small however many there are.
+    ``fitting`` sets a quarter of the spans apart, by hash, to calibrate on.
+    """
+    spans = (docs.select(F.explode(_proposals(F.col("text"))).alias("s"))
+             .select("s", evidence(F.col("s")).alias("label")).where("label is not null"))
+    return spans.select((F.pmod(F.xxhash64("s"), F.lit(4)) != 0).alias("fitting"), "label", *[
+        f.alias(n) for f, n in zip(span_features(F.col("s")), FEATURES)]).groupBy(
+        "fitting", "label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("n"))
+
+
+def fit_span_selector(docs: DataFrame):
+    """Function from a span to "is personal", fitted on all spans whose context settles it.
 
     The context decides where it can (``evidence``), the trees judge the format of the other
     spans.  Where one class is missing, or no threshold reaches ``PRECISION``, the trees
     select nothing.
     """
-    spans = (docs.select(F.explode(_proposals(F.col("text"))).alias("s"))
-             .select("s", evidence(F.col("s")).alias("label")).where("label is not null")
-             .select("s", "label", F.xxhash64("s").alias("h")).orderBy("h").limit(sample_spans))
-    sample = written(spans.select("h", "label", *[
-        f.alias(n) for f, n in zip(span_features(F.col("s")), FEATURES)]), "span-sample")
+    formats = written(span_formats(docs), "span-formats")
 
     def settled(s: Column) -> Column:
         return F.coalesce(evidence(s) == 1, F.lit(False))
 
-    fitting = F.pmod("h", F.lit(4)) != 0
-    if sample.where(fitting).select("label").distinct().count() < 2:
+    if formats.where("fitting").select("label").distinct().count() < 2:
         return settled
-    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
-    model = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=3, stepSize=0.3, seed=5).fit(
-        ready.where(fitting).coalesce(4))
-    held = model.transform(ready.where(~fitting)).select(
-        F.round(vector_to_array("rawPrediction")[1] / 2, 6).alias("margin"), "label")
-    ranked = held.groupBy("margin").agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(
+    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(formats)
+    model = GBTClassifier(labelCol="label", weightCol="n", maxIter=TREES, maxDepth=3, stepSize=0.3, seed=5).fit(
+        ready.where("fitting").coalesce(4))
+    held = model.transform(ready.where("not fitting")).select(
+        F.round(vector_to_array("rawPrediction")[1] / 2, 6).alias("margin"), "label", "n")
+    ranked = held.groupBy("margin").agg(F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n")).orderBy(
         F.desc("margin")).collect()
-    threshold, good, n = None, 0.0, 0
+    threshold, good, n = None, 0.0, 0.0
     for r in ranked:
         good, n = good + r["good"], n + r["n"]
         if good >= PRECISION * n:

@@ -20,3 +20,11 @@ def test_formats_learned_from_cues_are_found_without_one(spark):
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     got = [r.text for r in personal_data.redact(docs).where("doc_id >= 200").orderBy("doc_id").collect()]
     assert got == ["reach Ann: <number>", "seen 12345678 times"]
+
+
+def test_every_settled_span_counts(spark):
+    """Made-up figures: 24,000 orders, and one phone number among them."""
+    docs = spark.range(24_000).selectExpr("concat('order ', 1000000 + id) as text").union(
+        spark.createDataFrame([("phone 030 1234567",)], "text string"))
+    found = personal_data.span_formats(docs).groupBy("label").sum("n").collect()
+    assert {r[0]: r[1] for r in found} == {0.0: 24_000, 1.0: 1}

@@ -17,9 +17,11 @@ only pairs within the bound have their shingles compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ LIGHT, SPARE = 2, 6
 #: Passes that compare each document with one other of its buckets, before the exact comparison.
 PASSES = 2
 CACHED_WORDS = 500_000
+#: Blocks of at most so many documents are compared together, so many pairs and words of sketches at a time.
+SMALL_BLOCK, COMPARED_PAIRS, COMPARED_WORDS = 64, 500_000, 1_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,29 +72,31 @@ def shingles(codes: np.ndarray) -> np.ndarray:
     return np.unique(h)
 
 
-def size_bands(n: int) -> Iterator[tuple[int, int]]:
+@lru_cache(maxsize=100_000)
+def size_bands(n: int) -> tuple[tuple[int, int], ...]:
     """``(band, most)`` for every band of a set of ``n`` shingles; linked sets of a common band
     differ by ``most`` shingles or fewer."""
-    low, band = 1, 0
+    found, low, band = [], 1, 0
     while low <= n:
         high = max(low + 1, int(low * BAND_GROWTH))
         # The smaller of two linked sets lies in [low, high), the larger within PERCENT of it.
         if PERCENT * n <= 100 * (high - 1):
-            yield band, (high - 1) * (100 - PERCENT) // PERCENT
+            found.append((band, (high - 1) * (100 - PERCENT) // PERCENT))
         low, band = high, band + 1
+    return tuple(found)
 
 
 def parity_buckets(tokens: np.ndarray) -> np.ndarray:
     """Bucket of every block of the document's sketches, but for blocks that say little."""
-    found = []
+    found, mixed = [], _mix(tokens ^ _ODD)
     for band, most in size_bands(len(tokens)):
         spare = (most + 1) // SPARE
         blocks = most + 1 + spare
-        place = (_mix(tokens ^ _ODD) % np.uint64(blocks)).astype(np.int64)
-        order = np.argsort(place, kind="stable")
-        filled, starts, sizes = np.unique(place[order], return_index=True, return_counts=True)
-        parity, count = np.zeros(blocks, np.uint64), np.zeros(blocks, np.int64)
-        parity[filled], count[filled] = np.bitwise_xor.reduceat(tokens[order], starts), sizes
+        place = (mixed % np.uint64(blocks)).astype(np.int64)
+        count = np.bincount(place, minlength=blocks)
+        filled = np.flatnonzero(count)
+        parity = np.zeros(blocks, np.uint64)
+        parity[filled] = np.bitwise_xor.reduceat(tokens[np.argsort(place)], (np.cumsum(count) - count)[filled])
         keep = count > LIGHT
         if blocks - keep.sum() > spare:
             keep[:] = True
@@ -144,17 +150,63 @@ def _codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"key": pdf["key"], "codes": [word_codes(t, cache).tobytes() for t in pdf["text"]]})
 
 
-def _near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        keep = [bool(next(may_link([x, y]))[1]) for x, y in zip(pdf["sketch_a"], pdf["sketch_b"])]
-        yield pdf.loc[keep, ["a", "b"]]
+def near_pairs(sketches: list[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the sketches numbered ``a[i]`` and ``b[i]`` are near enough to be linked."""
+    words, lengths = np.frombuffer(b"".join(sketches), np.uint64), np.fromiter(map(len, sketches), np.int64) // 8
+    first, width = np.cumsum(lengths) - lengths, lengths - 1
+    a, b = np.where(width[a] >= width[b], a, b), np.where(width[a] >= width[b], b, a)
+    total, near = words[first[a]].astype(np.int64) + words[first[b]].astype(np.int64), np.zeros(len(a), bool)
+    shapes = width[a] << 32 | width[b]
+    for shape in np.unique(shapes).tolist():
+        wide, slim, alike = shape >> 32, shape & 0xFFFFFFFF, np.flatnonzero(shapes == shape)
+        for at in range(0, len(alike), max(1, COMPARED_WORDS // wide)):
+            who = alike[at:at + max(1, COMPARED_WORDS // wide)]
+            x = np.bitwise_xor.reduce(words[first[a[who], None] + np.arange(1, wide + 1)].reshape(len(who), -1, slim), axis=1)
+            apart = np.bitwise_count(x ^ words[first[b[who], None] + np.arange(1, slim + 1)]).sum(axis=1, dtype=np.int64)
+            near[who] = apart * (100 + PERCENT) <= total[who] * (100 - PERCENT)
+    return near
 
 
-def _screen_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows of a block that may be linked with a row of another class."""
-    roots = pdf["root"].to_numpy()
-    keep = [bool(np.any(near & (roots != root))) for near, root in zip(may_link(pdf["sketch"]), roots)]
-    return pdf.loc[keep, ["bucket", "x", "y", "key", "root"]]
+def _near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        first = np.arange(len(pdf))
+        yield pdf.loc[near_pairs([*pdf["sketch_a"], *pdf["sketch_b"]], first, first + len(pdf)), ["a", "b"]]
+
+
+def may_link_across(sketches: list[bytes], roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which rows may be linked with a row of another class in their block; block i ends before
+    row ``ends[i + 1]``.  Small blocks are compared many at a time."""
+    keep, sizes = np.zeros(len(sketches), bool), np.diff(ends)
+    for n in np.unique(sizes).tolist():
+        starts = ends[:-1][sizes == n]
+        if n > SMALL_BLOCK:
+            for start in starts.tolist():
+                own = roots[start:start + n]
+                keep[start:start + n] = [bool(np.any(near & (own != root)))
+                                         for near, root in zip(may_link(sketches[start:start + n]), own)]
+            continue
+        x, y = np.triu_indices(n, 1)
+        at_once = max(1, COMPARED_PAIRS // max(1, len(x)))
+        for at in range(0, len(starts), at_once):
+            some = starts[at:at + at_once, None]
+            a, b = (some + x).ravel(), (some + y).ravel()
+            apart = roots[a] != roots[b]
+            a, b = a[apart], b[apart]
+            rows, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+            near = near_pairs([sketches[r] for r in rows.tolist()], place[:len(a)], place[len(a):])
+            keep[a[near]] = keep[b[near]] = True
+    return keep
+
+
+def _screen_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of blocks that may be linked with a row of another class."""
+    for batch in batches:
+        rows, ends = batch["rows"].flatten(), np.cumsum([0, *batch["rows"].value_lengths().to_pylist()])
+        keep = np.flatnonzero(may_link_across(rows.field("sketch").to_pylist(), rows.field("root").to_numpy(), ends))
+        block = pa.array(np.searchsorted(ends, keep, side="right") - 1)
+        kept = rows.take(pa.array(keep))
+        yield pa.RecordBatch.from_arrays([*[batch[c].take(block) for c in ("bucket", "x", "y")], kept.field("key"),
+                                          kept.field("root")], ["bucket", "x", "y", "key", "root"])
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -231,7 +283,7 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
                         .select(F.col("x").alias("a"), F.col("y").alias("b")), "class-links")
         classes = with_links(classes, links)
     compared = codes.join(sketches, "key")
-    classes = with_open_buckets_compared(buckets, compared, classes, _link_block, _screen_block)
+    classes = with_open_buckets_compared(buckets, compared, classes, _link_block, _screen_blocks)
     found = texts.select("text_key", "key", "n_shingles").join(classes.select("key", "root"), "key", "left").select(
         "text_key", "n_shingles", F.coalesce("root", "key").alias("root"))
     ids = keyed.select("doc_id", "text_key").join(found, "text_key", "left")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +50,14 @@ def with_links(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 def with_open_buckets_compared(buckets: DataFrame, texts: DataFrame, classes: DataFrame,
                                link: Callable[[pd.DataFrame], pd.DataFrame],
-                               screen: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
+                               screen: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None) -> DataFrame:
     """Merge the classes in ``key, size, root`` that have linked texts in a common bucket.
 
     ``buckets`` holds ``bucket, key``, ``texts`` holds ``key, codes``, and ``link`` returns the
     linked roots ``a, b`` of a block of ``codes, root``.  Only the texts in buckets that hold
     several classes are sent there.  If ``texts`` also holds short ``sketch`` columns, these are
-    sent first, and ``screen`` returns the rows of a block that may have links to other classes.  Large buckets are dealt into blocks by the texts' keys.
+    sent first, and ``screen`` gets a row per block, with its ``rows`` of ``key, root, sketch``, and returns
+    those that may have links to other classes, with their ``bucket, x, y``.  Large buckets are dealt into blocks by the texts' keys.
     Each block is compared by itself first, which joins large groups of copies; only buckets
     that hold several classes even then have every two of their blocks compared.
     """
@@ -74,8 +76,8 @@ def with_open_buckets_compared(buckets: DataFrame, texts: DataFrame, classes: Da
         rows = (members.join(held, "bucket").select("bucket", "key", "root", block.alias("block"))
                 .select("bucket", "block.x", "block.y", "key", "root"))
         if screen:
-            rows = rows.join(texts.select("key", "sketch"), "key").groupBy("bucket", "x", "y").applyInPandas(
-                screen, rows.schema)
+            rows = rows.join(texts.select("key", "sketch"), "key").groupBy("bucket", "x", "y").agg(
+                F.collect_list(F.struct("key", "root", "sketch")).alias("rows")).mapInArrow(screen, rows.schema)
         rows = written(rows, "open-buckets")
         if rows.isEmpty():
             continue

@@ -46,3 +46,21 @@ def test_rows_without_id_and_empty_table(spark):
                  for r in jaccard_links.jaccard_components(docs).collect())
     assert got == [(0, 0, 0), (0, 1, 5), (5, 1, 5), (5, 1, 5)]
     assert jaccard_links.jaccard_components(docs.limit(0)).count() == 0
+
+
+def test_blocks_screened_together_keep_every_possible_link():
+    """Made-up shingles: blocks of one to 90 sets, some of them near copies, in a few classes."""
+    rng = np.random.default_rng(4)
+    sets, ends = [], [0]
+    for n in (1, 2, 2, 5, 5, 30, 90):
+        base = rng.integers(0, 1 << 63, (4, 150)).astype(np.uint64)
+        for _ in range(n):
+            copy = base[rng.integers(4)][:rng.integers(120, 150)].copy()
+            copy[:rng.integers(0, 12)] = rng.integers(0, 1 << 63)
+            sets.append(np.unique(copy))
+        ends.append(len(sets))
+    roots, ends = rng.integers(0, 5, len(sets)), np.array(ends)
+    keep = jaccard_links.may_link_across([jaccard_links.bit_sketch(s).tobytes() for s in sets], roots, ends)
+    needed = [any(jaccard_links.linked(sets[i], sets[j]) and roots[i] != roots[j] for j in range(a, b))
+              for a, b in zip(ends, ends[1:]) for i in range(a, b)]
+    assert keep[needed].all() and 10 < keep.sum() < len(sets)

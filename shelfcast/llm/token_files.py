@@ -7,10 +7,14 @@ decoding the rest.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +29,77 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PARTITION_BYTES = 64 << 20
 _ENCODE_ROWS = 64
+#: Memory for the ids of known words, and what a word takes besides its letters and ids.
+CACHED_BYTES, WORD_BYTES = 200 << 20, 150
+_WORD_START = re.compile("(?= [^ ])")
+_CLIP_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
+def ids_by_word(tokenizer) -> bool:
+    """Whether a text has the ids of its pieces, each cut off before a blank.
+
+    That holds for the word splitting of GPT-2 and of CLIP, whose tokens never reach over the start
+    of a blank and the word behind it, and for normal forms that look at no neighbouring word.
+    """
+    settings = json.loads(tokenizer.to_str())
+    normal, split = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
+    normal = normal.get("normalizers", [normal] if normal else [])
+    split = split.get("pretokenizers", [split])
+    first = split[0]
+    plain = all(n["type"] in ("NFC", "Lowercase") or (n["type"], n.get("pattern"), n.get("content")) == (
+        "Replace", {"Regex": r"\s+"}, " ") for n in normal)
+    gpt2 = not normal and len(split) == 1 and first.get("type") == "ByteLevel" and first["use_regex"]
+    clip = first.get("type") == "Split" and first["pattern"] == {"Regex": _CLIP_WORDS} and first["invert"] and \
+        first["behavior"] == "Removed" and all(s["type"] == "ByteLevel" and not s["use_regex"] for s in split[1:])
+    return (plain and (gpt2 or clip) and not any(s.get("add_prefix_space") for s in split)
+            and settings["model"]["type"] == "BPE" and not settings["model"]["dropout"]
+            and not settings["truncation"] and not settings["padding"]
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in settings["added_tokens"]))
+
+
+def word_keys(text: str) -> list[str]:
+    """Pieces of a text, cut before every blank that a word follows.  The first has a blank put in
+    front, the others have lost theirs, so the two never look alike."""
+    words = text.split(" ")
+    if "" in words:  # blanks side by side or at an end
+        words = _WORD_START.split(text)
+        words[1:] = [w[1:] for w in words[1:]]
+    words[0] = " " + words[0]
+    return words
+
+
+@lru_cache(maxsize=2)
 def encoder(tokenizer_path: str, end_id: int):
-    """Function from texts to id arrays, each closed by ``end_id``; for use inside a task."""
+    """Function from texts to id arrays, each closed by ``end_id``; for use inside a task.
+
+    Words come again and again, so each is encoded once and its ids are kept, also for the next
+    task of the same worker.  Texts are encoded whole if the tokenizer does not allow that.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_path)
+    by_word, end = ids_by_word(tokenizer), np.array([end_id], "<u4").tobytes()
+    known: dict[str, bytes] = {}
+    held = 0
 
     def encode(texts: list[str]) -> Iterator[np.ndarray]:
+        nonlocal held
         for at in range(0, len(texts), _ENCODE_ROWS):
-            for e in tokenizer.encode_batch(texts[at:at + _ENCODE_ROWS], add_special_tokens=False):
-                yield np.array(e.ids + [end_id], "<u4")
+            part = texts[at:at + _ENCODE_ROWS]
+            if not by_word:
+                for e in tokenizer.encode_batch_fast(part, add_special_tokens=False):
+                    yield np.array(e.ids + [end_id], "<u4")
+                continue
+            rows = [word_keys(t) for t in part]
+            if held > CACHED_BYTES:
+                known.clear()
+                held = 0
+            new = list(set(chain.from_iterable(rows)).difference(known))
+            pieces = [w[1:] if w.startswith(" ") else " " + w for w in new]
+            for w, e in zip(new, tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+                known[w] = ids = np.array(e.ids, "<u4").tobytes()
+                held += WORD_BYTES + len(w) + len(ids)
+            yield from [np.frombuffer(b"".join([*map(known.__getitem__, r), end]), "<u4") for r in rows]
 
     return encode
 

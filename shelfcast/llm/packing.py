@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -30,68 +31,84 @@ GENERATIONS = 12
 _ISLAND = "block int, island int, sizes array<int>, elites array<array<int>>"
 
 
-def best_fit(sizes: np.ndarray, order: np.ndarray, bins: list[list[int]]) -> list[list[int]]:
+@dataclass(frozen=True)
+class Packing:
+    """``bin_of`` every piece, and the ``room`` left in every bin."""
+    bin_of: np.ndarray
+    room: np.ndarray
+
+    @property
+    def quality(self) -> tuple[int, float]:
+        """Less is better: few bins, and among as many, full ones next to empty ones."""
+        return len(self.room), -float((((SEQUENCE - self.room) / SEQUENCE) ** 2).sum())
+
+
+def best_fit(sizes: np.ndarray, order: np.ndarray, start: Packing | None = None) -> Packing:
     """Put the pieces of ``order`` into the fullest open bin that still takes them."""
-    bins = [list(b) for b in bins]
-    room: dict[int, list[int]] = {}
-    mask = 0
-    for i, b in enumerate(bins):
-        left = SEQUENCE - int(sizes[b].sum())
-        room.setdefault(left, []).append(i)
-        mask |= 1 << left
-    for piece in order.tolist():
-        size = int(sizes[piece])
+    bin_of = np.zeros(len(sizes), np.int32) if start is None else start.bin_of.copy()
+    room = [] if start is None else start.room.tolist()
+    wanted = sizes[order].tolist()
+    least = min(wanted, default=SEQUENCE)
+    open_bins: list[list[int]] = [[] for _ in range(SEQUENCE + 1)]
+    mask, found = 0, []
+    for i, left in enumerate(room):
+        if left >= least:
+            open_bins[left].append(i)
+            mask |= 1 << left
+    for size in wanted:
         fitting = mask >> size
         if fitting:
             left = size + (fitting & -fitting).bit_length() - 1
-            i = room[left].pop()
-            if not room[left]:
-                mask &= ~(1 << left)
-            bins[i].append(piece)
+            same = open_bins[left]
+            i = same.pop()
+            if not same:
+                mask ^= 1 << left
         else:
-            i, left = len(bins), SEQUENCE
-            bins.append([piece])
+            i, left = len(room), SEQUENCE
+            room.append(left)
+        found.append(i)
         left -= size
-        room.setdefault(left, []).append(i)
-        mask |= 1 << left
-    return bins
-
-
-def _quality(sizes: np.ndarray, bins: list[list[int]]) -> tuple[int, float]:
-    return len(bins), -sum((int(sizes[b].sum()) / SEQUENCE) ** 2 for b in bins)
+        room[i] = left
+        if left >= least:
+            open_bins[left].append(i)
+            mask |= 1 << left
+    bin_of[order] = found
+    return Packing(bin_of, np.array(room, np.int64))
+
+
+def crossed(sizes: np.ndarray, a: Packing, b: Packing, rng: np.random.Generator) -> Packing:
+    """Well-filled bins of ``b``, the bins of ``a`` that share no piece with them, and the other
+    pieces put where they fit best."""
+    fullest = np.argsort(b.room, kind="stable")[:max(1, len(b.room) // 2)]
+    injected = np.zeros(len(b.room), bool)
+    injected[fullest[rng.random(len(fullest)) < 0.7]] = True
+    moved = injected[b.bin_of]
+    whole = np.ones(len(a.room), bool)
+    whole[a.bin_of[moved]] = False
+    number_b, number_a = np.cumsum(injected) - 1, np.cumsum(whole) - 1 + injected.sum()
+    start = Packing(np.where(moved, number_b[b.bin_of], number_a[a.bin_of]).astype(np.int32),
+                    np.concatenate([b.room[injected], a.room[whole]]))
+    displaced = np.flatnonzero(~moved & ~whole[a.bin_of])
+    return best_fit(sizes, displaced[np.argsort(-sizes[displaced], kind="stable")], start)
 
 
 def evolve(sizes: np.ndarray, elites: list[np.ndarray], seed: int) -> np.ndarray:
     """Best packing found: the bin number of every piece."""
     rng = np.random.default_rng(seed)
     bound = -(-int(sizes.sum()) // SEQUENCE)
-    population = [best_fit(sizes, np.argsort(-sizes, kind="stable"), [])]
-    if len(population[0]) <= bound:
-        elites = []
-    for labels in elites:
-        order = np.argsort(labels, kind="stable")
-        population.append([b.tolist() for b in np.split(order, np.flatnonzero(np.diff(labels[order])) + 1)])
-    while bound < len(population[0]) and len(population) < 6:
+    population = [best_fit(sizes, np.argsort(-sizes, kind="stable"))]
+    if len(population[0].room) > bound:
+        population += [Packing(e, SEQUENCE - np.bincount(e, sizes).astype(np.int64)) for e in elites]
+    while bound < len(population[0].room) and len(population) < 6:
         noisy = -sizes * rng.uniform(0.8, 1.2, len(sizes))
-        population.append(best_fit(sizes, np.argsort(noisy, kind="stable"), []))
-    population.sort(key=lambda p: _quality(sizes, p))
+        population.append(best_fit(sizes, np.argsort(noisy, kind="stable")))
+    population.sort(key=lambda p: p.quality)
     for _ in range(GENERATIONS):
-        if len(population[0]) <= bound:
+        if len(population[0].room) <= bound:
             break
         a, b = (population[i] for i in rng.choice(len(population), 2, replace=False))
-        filled = sorted(b, key=lambda x: -int(sizes[x].sum()))[:max(1, len(b) // 2)]
-        injected = [x for x in filled if rng.random() < 0.7]
-        moved = np.zeros(len(sizes), bool)
-        for x in injected:
-            moved[x] = True
-        whole = [x for x in a if not moved[x].any()]
-        displaced = np.array([p for x in a if moved[x].any() for p in x if not moved[p]], np.int64)
-        child = best_fit(sizes, displaced[np.argsort(-sizes[displaced], kind="stable")], injected + whole)
-        population = sorted(population + [child], key=lambda p: _quality(sizes, p))[:6]
-    labels = np.empty(len(sizes), np.int32)
-    for i, x in enumerate(population[0]):
-        labels[x] = i
-    return labels
+        population = sorted([*population, crossed(sizes, a, b, rng)], key=lambda p: p.quality)[:6]
+    return population[0].bin_of
 
 
 def _evolve_islands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -12,9 +12,9 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,14 @@ ROW_GROUP_BYTES = 32 << 20
 PARTITION_BYTES = 64 << 20
 _ENCODE_ROWS = 64
 #: Memory for the ids of known words, and what a word takes besides its letters and ids.
-CACHED_BYTES, WORD_BYTES = 200 << 20, 150
+CACHED_BYTES, WORD_BYTES = 120 << 20, 170
+#: Parts of words whose ids are kept besides.
+CACHED_PARTS = 1 << 16
 _WORD_START = re.compile("(?= [^ ])")
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+_MARKS = r"!-&(-/:-@\[-`{-~"
+#: Runs of letters and of marks, which are tokens' outermost bounds, and single line breaks between them.
+_PARTS = re.compile(rf"[{_LETTERS}]+|[{_MARKS}]+|(?<=\S)\n(?=\S)")
 _CLIP_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
@@ -68,6 +74,55 @@ def word_keys(text: str) -> list[str]:
     return words
 
 
+class WordIds(dict):
+    """Ids of the pieces that :func:`word_keys` gives, as bytes; each is encoded when it first comes.
+
+    Most words consist of letters and marks, whose bounds every allowed tokenizer keeps, so their parts
+    go straight to its model.  Other words and those with a control token take the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.held, self.earlier = 0, {}
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        added = json.loads(tokenizer.to_str())["added_tokens"]
+        self.control = [t["content"] for t in added]
+        self.plain = not any(t["normalized"] or t["content"].isalpha() for t in added)
+        self.table = str.maketrans({c: self._written(c) for c in map(chr, range(256)) if c == " " or _PARTS.match(c) or c == "\n"})
+        self.part_ids = lru_cache(maxsize=CACHED_PARTS)(self._model_ids)
+
+    def _written(self, char: str) -> str:
+        """The character as the model sees it."""
+        normal = self.tokenizer.normalizer
+        shown = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal.normalize_str(char) if normal else char)
+        return "".join(x for x, _ in shown)
+
+    def _model_ids(self, part: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(part)]).tobytes() if part else b""
+
+    def forget(self) -> None:
+        """Drop the words that did not come again since the last call."""
+        self.earlier, self.held = dict(self), 0
+        self.clear()
+
+    def __missing__(self, key: str) -> bytes:
+        ids = self.earlier.get(key)
+        if ids is None:
+            ids = self._encoded(key)
+        self[key] = ids
+        self.held += WORD_BYTES + len(key) + len(ids)
+        return ids
+
+    def _encoded(self, key: str) -> bytes:
+        if self.plain and key.isascii() and key.isalpha():
+            return self._model_ids((" " + key).translate(self.table))
+        parts = _PARTS.findall(key) if self.plain else []
+        if "".join(parts) != key or any(c in key for c in self.control):
+            text = key[1:] if key.startswith(" ") else " " + key
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join([self.part_ids((p if i else " " + p).translate(self.table)) for i, p in enumerate(parts)])
+
+
 @lru_cache(maxsize=2)
 def encoder(tokenizer_path: str, end_id: int):
     """Function from texts to id arrays, each closed by ``end_id``; for use inside a task.
@@ -78,28 +133,19 @@ def encoder(tokenizer_path: str, end_id: int):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    by_word, end = ids_by_word(tokenizer), np.array([end_id], "<u4").tobytes()
-    known: dict[str, bytes] = {}
-    held = 0
+    known, end = WordIds(tokenizer) if ids_by_word(tokenizer) else None, array("I", [end_id]).tobytes()
 
     def encode(texts: list[str]) -> Iterator[np.ndarray]:
-        nonlocal held
         for at in range(0, len(texts), _ENCODE_ROWS):
             part = texts[at:at + _ENCODE_ROWS]
-            if not by_word:
+            if known is None:
                 for e in tokenizer.encode_batch_fast(part, add_special_tokens=False):
                     yield np.array(e.ids + [end_id], "<u4")
                 continue
-            rows = [word_keys(t) for t in part]
-            if held > CACHED_BYTES:
-                known.clear()
-                held = 0
-            new = list(set(chain.from_iterable(rows)).difference(known))
-            pieces = [w[1:] if w.startswith(" ") else " " + w for w in new]
-            for w, e in zip(new, tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-                known[w] = ids = np.array(e.ids, "<u4").tobytes()
-                held += WORD_BYTES + len(w) + len(ids)
-            yield from [np.frombuffer(b"".join([*map(known.__getitem__, r), end]), "<u4") for r in rows]
+            for text in part:
+                if known.held > CACHED_BYTES // 2:
+                    known.forget()
+                yield np.frombuffer(b"".join([*map(known.__getitem__, word_keys(text)), end]), "<u4")
 
     return encode
 

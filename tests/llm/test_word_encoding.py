@@ -31,3 +31,25 @@ def test_tokens_that_reach_over_blanks_need_whole_texts():
     assert not token_files.ids_by_word(phrases)
     phrases.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     assert not token_files.ids_by_word(phrases)
+
+
+def test_plain_words_go_to_the_model_and_few_others_take_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+    plain = ["word", "Word,", "end.\nNext", "Straße!!", "a-b", "...", "a_b|c"]
+    others = ["don't", "12", "a\n", "\na", "a\n\nb", "é", "x<|endoftext|>", "Ω", " first"]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        whole, calls = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), []
+
+        class Counted:
+            def __getattr__(self, attribute):
+                return getattr(whole, attribute)
+
+            def encode(self, text, **options):
+                calls.append(text)
+                return whole.encode(text, **options)
+
+        known = token_files.WordIds(Counted())
+        for word in plain + others:
+            text = word[1:] if word.startswith(" ") else " " + word
+            assert np.frombuffer(known[word], "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(word)
+        assert len(calls) == len(others)

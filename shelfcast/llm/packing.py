@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from shelfcast.sources.tables import read_table
 
 SEQUENCE = 1024
 BLOCK_PIECES = 8192
+CUT_ROWS = 64
 ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 12
@@ -124,21 +126,28 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) ->
     Only documents of more than ``SEQUENCE`` ids are cut; their first piece takes the
     remainder.  A null text holds only the end id; repeated rows are packed each.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, uid = encoder(tokenizer_path, end_id), TaskContext.get().partitionId() << 36
-        for pdf in batches:
-            for at in range(0, len(pdf), 1000):
-                part, rows = pdf.iloc[at:at + 1000], []
-                for doc_id, ids in zip(part["doc_id"].astype("Int64"), ids_of(part["text"].tolist())):
-                    edges = [0, *range(len(ids) % SEQUENCE or SEQUENCE, len(ids) + 1, SEQUENCE)]
-                    for piece, (a, b) in enumerate(zip(edges, edges[1:])):
-                        rows.append((uid, doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()),
-                                     ids[a:b].astype(np.int32)))
-                        uid += 1
-                yield pd.DataFrame(rows, columns=["uid", "doc_id", "piece", "start", "length",
-                                                  "ids_crc32", "ids"]).astype({"doc_id": "Int64"})
-
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+        for batch in batches:
+            for at in range(0, batch.num_rows, CUT_ROWS):
+                rows = batch.slice(at, CUT_ROWS)
+                ids = list(ids_of(rows["text"].to_pylist()))
+                sizes = np.array([len(x) for x in ids])
+                pieces = -(-sizes // SEQUENCE)
+                doc = np.repeat(np.arange(len(ids)), pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                end = sizes[doc] - (pieces[doc] - 1 - piece) * SEQUENCE
+                start = np.maximum(end - SEQUENCE, 0)
+                flat, ends = np.concatenate(ids), np.cumsum([0, *(end - start)])
+                sums = [zlib.crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(uid + np.arange(len(doc))), rows["doc_id"].take(pa.array(doc)), pa.array(piece.astype(np.int32)),
+                     pa.array(start), pa.array(end - start), pa.array(sums, pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int32)))],
+                    ["uid", "doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                uid += len(doc)
+
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         cut, "uid long, doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
